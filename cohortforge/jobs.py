@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortforge.functions.concepts import concept_term_table as _term_table
 from cohortforge.functions.concepts import match_concept
 from cohortforge.functions.concepts import tag_concepts as _tag
-from cohortforge.plans import staging, studies
+from cohortforge.plans import phenotypes, staging, studies, t2d
 from cohortforge.sources.tables import Tables
 
 # ---------------------------------------------------------------- staging
@@ -169,3 +169,156 @@ def variable_period_summary(spark: SparkSession, folder: str) -> DataFrame:
 def baseline_year(spark: SparkSession, folder: str) -> DataFrame:
     """Per variable and patient, the year nearest the patient's anchor date."""
     return studies.baseline_year(Tables(spark, folder).variable_values)
+
+
+# ---------------------------------------------------------------- type 2 diabetes
+
+
+def _t2d_events(t: Tables) -> DataFrame:
+    return t2d.diabetes_events(t.vitals, t.labs, t.medications, t.diagnoses, t.concepts)
+
+
+def _t2d_features(t: Tables, cohort: DataFrame | None = None, as_written: bool = False) -> DataFrame:
+    if cohort is None:
+        cohort = t2d.cohort_members(t.subjects)
+    return t2d.t2d_period_features(_t2d_events(t), cohort, as_written=as_written)
+
+
+def _t2d_cohort_rows(t: Tables) -> DataFrame:
+    return t2d.t2d_longitudinal_cohort(_t2d_features(t))
+
+
+def t2d_period_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Diabetes evidence per cohort patient and two-year period."""
+    return _t2d_features(Tables(spark, folder))
+
+
+def t2d_case_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule-based status per cohort patient-period before recoding."""
+    return t2d.t2d_rule_status(_t2d_features(Tables(spark, folder)))
+
+
+def t2d_suspicious_unknown(spark: SparkSession, folder: str) -> DataFrame:
+    """Recoded status and first suspicious reason per cohort patient-period."""
+    return t2d.t2d_suspicious(_t2d_features(Tables(spark, folder)))
+
+
+def t2d_longitudinal_cohort(spark: SparkSession, folder: str) -> DataFrame:
+    """The longitudinal T2D cohort on a dense period grid with carried-forward status."""
+    return _t2d_cohort_rows(Tables(spark, folder))
+
+
+def t2d_longitudinal_cohort_as_written(spark: SparkSession, folder: str) -> DataFrame:
+    """The longitudinal T2D cohort with the original code's known defects."""
+    t = Tables(spark, folder)
+    return t2d.t2d_longitudinal_cohort(_t2d_features(t, as_written=True), as_written=True)
+
+
+def visit_cohort_t2d(spark: SparkSession, folder: str) -> DataFrame:
+    """The longitudinal T2D cohort restricted to patients with a listed-clinic visit."""
+    t = Tables(spark, folder)
+    visited = studies.visit_cohorts(t.encounters, t.concepts["listed_clinics"]).select("EMPI")
+    cohort = t2d.cohort_members(t.subjects).join(visited, "EMPI", "left_semi")
+    return t2d.t2d_longitudinal_cohort(_t2d_features(t, cohort))
+
+
+def t2d_status_wide(spark: SparkSession, folder: str) -> DataFrame:
+    """Recoded status per period side by side, one row per cohort patient."""
+    return t2d.t2d_status_wide(_t2d_features(Tables(spark, folder)))
+
+
+def t2d_status_frequencies(spark: SparkSession, folder: str) -> DataFrame:
+    """Cohort rows per status before and after carrying forward."""
+    return t2d.t2d_status_frequencies(_t2d_cohort_rows(Tables(spark, folder)))
+
+
+def t2d_period_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Cohort patients with a status per period, before and after carrying forward."""
+    return t2d.t2d_period_coverage(_t2d_cohort_rows(Tables(spark, folder)))
+
+
+def cohort_period_prevalence(spark: SparkSession, folder: str) -> DataFrame:
+    """Patients by carried-forward status and T2D prevalence per period."""
+    return t2d.cohort_period_prevalence(_t2d_cohort_rows(Tables(spark, folder)))
+
+
+def diabetes_first_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Earliest diabetes order and diagnosis dates per patient."""
+    return t2d.diabetes_first_dates(_t2d_events(Tables(spark, folder)))
+
+
+def hba1c_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """HbA1c results from vitals and labs as one typed series."""
+    t = Tables(spark, folder)
+    return t2d.hba1c_readings(t.vitals, t.labs, t.concepts)
+
+
+def review_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Stratified, reproducible chart-review sample of unreviewed cohort patients."""
+    t = Tables(spark, folder)
+    return t2d.review_sample(_t2d_cohort_rows(t), t.chart_reviews)
+
+
+def rule_validation_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule-based T2D phenotype against chart review: confusion counts and rates."""
+    t = Tables(spark, folder)
+    return t2d.rule_validation_metrics(_t2d_cohort_rows(t), t.chart_reviews, t.subjects)
+
+
+# ---------------------------------------------------------------- phenotypes
+
+
+def obesity_phenotype(spark: SparkSession, folder: str) -> DataFrame:
+    """Obesity and morbid obesity per patient from peak weight and BMI."""
+    t = Tables(spark, folder)
+    return phenotypes.obesity_phenotype(t.vitals, t.labs, t.concepts)
+
+
+def lab_extremes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per patient highest HbA1c and microalbumin, highest and lowest HDL and triglycerides."""
+    t = Tables(spark, folder)
+    return phenotypes.lab_extremes(t.vitals, t.labs, t.concepts)
+
+
+def medication_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    """Ever and current use of five drug classes, with the latest drug names."""
+    t = Tables(spark, folder)
+    return phenotypes.medication_exposure(t.medications, t.concepts)
+
+
+def egfr_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """One kidney-function value per creatinine or eGFR reading."""
+    t = Tables(spark, folder)
+    return phenotypes.egfr_readings(t.vitals, t.labs, t.demographics, t.concepts)
+
+
+def low_egfr_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """How long eGFR stays below 60, 45, 30 and 15 per patient."""
+    t = Tables(spark, folder)
+    return phenotypes.low_egfr_spans(t.vitals, t.labs, t.demographics, t.concepts)
+
+
+def ckd_stages(spark: SparkSession, folder: str) -> DataFrame:
+    """Chronic kidney disease stages per patient."""
+    t = Tables(spark, folder)
+    return phenotypes.ckd_stages(t.vitals, t.labs, t.demographics, t.diagnoses, t.concepts)
+
+
+def egfr_slope(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly eGFR change per patient, by least squares."""
+    t = Tables(spark, folder)
+    return phenotypes.egfr_slope(phenotypes.egfr_readings(t.vitals, t.labs, t.demographics, t.concepts))
+
+
+def phenotype_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The 26-column phenotype table, one row per cohort patient."""
+    t = Tables(spark, folder)
+    return phenotypes.phenotype_table(t.subjects, t.demographics, t.vitals, t.labs,
+                                      t.medications, t.diagnoses, t.concepts)
+
+
+def phenotype_table_as_written(spark: SparkSession, folder: str) -> DataFrame:
+    """The phenotype table with the original code's known defects."""
+    t = Tables(spark, folder)
+    return phenotypes.phenotype_table_as_written(t.subjects, t.demographics, t.vitals, t.labs,
+                                                 t.medications, t.diagnoses, t.concepts)

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortforge.functions.concepts import concept_term_table as _term_table
 from cohortforge.functions.concepts import match_concept
 from cohortforge.functions.concepts import tag_concepts as _tag
-from cohortforge.plans import phenotypes, staging, studies, t2d
+from cohortforge.plans import audits, phenotypes, staging, studies, t2d
+from cohortforge.session import shared_dir
+from cohortforge.sources.sinks import replace_table
 from cohortforge.sources.tables import Tables
 
 # ---------------------------------------------------------------- staging
@@ -62,11 +64,17 @@ def concept_match(spark: SparkSession, folder: str) -> DataFrame:
     return match_concept(t.medications, t.concepts["t1d_rx"], "t1d_rx")
 
 
-def concept_match_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Diagnoses matching renal failure by name or by code (OR logic), tagged."""
+def concept_match_table(spark: SparkSession, folder: str, table: str = "renal_dx_rows") -> DataFrame:
+    """Diagnoses matching renal failure by name or code (OR logic), as a named table.
+
+    Replaces the catalog table ``table`` (stored under the shared checkpoint
+    folder) with the matched rows and returns it.
+    """
     t = Tables(spark, folder)
     spec = [t.concepts["renal_dx_name"], t.concepts["renal_dx_code"]]
-    return match_concept(t.diagnoses, spec, "renal_dx", logic="OR")
+    rows = match_concept(t.diagnoses, spec, "renal_dx", logic="OR")
+    replace_table(rows, table, path=f"{shared_dir(spark)}/tables/{table}")
+    return spark.table(table)
 
 
 def tag_concepts(spark: SparkSession, folder: str) -> DataFrame:
@@ -322,3 +330,43 @@ def phenotype_table_as_written(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return phenotypes.phenotype_table_as_written(t.subjects, t.demographics, t.vitals, t.labs,
                                                  t.medications, t.diagnoses, t.concepts)
+
+
+# ---------------------------------------------------------------- audits
+
+
+def feed_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and distinct patients per feed and per concept match."""
+    return audits.feed_profile(Tables(spark, folder))
+
+
+def delivery_file_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, patients, last line and covered dates per delivered extract file."""
+    return audits.delivery_file_catalog(Tables(spark, folder))
+
+
+def result_parse_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Numeric, censored, other and empty results per measurement concept."""
+    t = Tables(spark, folder)
+    return audits.result_parse_audit(t.vitals, t.labs, t.concepts)
+
+
+def unparsed_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing and unreadable event dates per feed and date column."""
+    return audits.unparsed_dates(Tables(spark, folder))
+
+
+def last_clinical_record(spark: SparkSession, folder: str) -> DataFrame:
+    """First and last dated record per patient across all event feeds."""
+    return audits.last_clinical_record(Tables(spark, folder))
+
+
+def approx_patients_by_concept_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Matched rows and estimated distinct patients per concept and year."""
+    t = Tables(spark, folder)
+    return audits.approx_patients_by_concept_year(t.vitals, t.labs, t.concepts)
+
+
+def approx_lab_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated 5th, 50th and 95th percentiles of lab results per group and year."""
+    return audits.approx_lab_percentiles(staging.labs_typed(Tables(spark, folder).labs))

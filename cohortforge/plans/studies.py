@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortforge.functions import duck_rules as _d
 from cohortforge.functions.concepts import Concept
 from cohortforge.functions.rules import (blank_to_null, label_from_path, parse_event_date,
                                          parse_number, period_from_year)
@@ -265,3 +266,175 @@ def baseline_year(variable_values: DataFrame) -> DataFrame:
                    & F.col("Dt_diff").isNotNull()))
     best = F.min(F.struct(F.abs("Dt_diff").alias("d"), F.col("Dt_yr").alias("y")))
     return rows.groupBy("label", "EMPI").agg(best["y"].alias("Dt_yr"))
+
+
+# ---------------------------------------------------------------- expected results in DuckDB SQL
+# Independent statements of what the jobs above return, over views named after
+# the tables; the test suite compares them with the Spark results.
+
+
+_BMI_ROWS = f"""
+bmi AS (
+  SELECT EMPI, {_d.period_year('year(d)')} AS period, v
+  FROM (SELECT EMPI, {_d.date('Date')} AS d, {_d.number('Result')} AS v
+        FROM vitals WHERE Concept_Name = 'BMI')
+  WHERE year(d) >= 2000
+)"""
+
+
+def _trajectory_columns():
+    cols = []
+    for p in TRAJECTORY_PERIODS:
+        f = f"FILTER (WHERE period = {p})"
+        cols += [f"max(v) {f} AS Period_{p}_Max", f"avg(v) {f} AS Period_{p}_Mean",
+                 f"min(v) {f} AS Period_{p}_Min",
+                 f"CAST(CASE WHEN count(*) {f} > 0 THEN count(*) {f} END AS DOUBLE) AS Period_{p}_Nobs",
+                 f"stddev_samp(v) {f} AS Period_{p}_SD"]
+    return ",\n  ".join(cols)
+
+
+TRAJECTORY_WIDE_SQL = f"""
+WITH {_BMI_ROWS}
+SELECT EMPI,
+  {_trajectory_columns()}
+FROM bmi GROUP BY EMPI
+"""
+
+BMI_STATS_LONG_SQL = f"""
+WITH {_BMI_ROWS},
+s AS (SELECT EMPI, period, avg(v) AS Mean, stddev_samp(v) AS SD, min(v) AS Min, max(v) AS Max,
+             CAST(count(*) AS DOUBLE) AS Nobs FROM bmi GROUP BY EMPI, period)
+SELECT EMPI, period, 'Period_' || period AS period_name, Attr, Result FROM (
+  SELECT EMPI, period, 'Mean' AS Attr, Mean AS Result FROM s
+  UNION ALL SELECT EMPI, period, 'SD', SD FROM s
+  UNION ALL SELECT EMPI, period, 'Min', Min FROM s
+  UNION ALL SELECT EMPI, period, 'Max', Max FROM s
+  UNION ALL SELECT EMPI, period, 'Nobs', Nobs FROM s)
+"""
+
+DEMOGRAPHIC_ROSTER_SQL = f"""
+SELECT coalesce(s.EMPI, c.EMPI, d.EMPI) AS EMPI, {_d.blank('s.Subject_Id')} AS Subject_Id,
+  {_d.blank('s.MGH_MRN')} AS MGH_MRN, {_d.blank('c.Insurance_1')} AS Insurance_1,
+  {_d.blank('c.Insurance_2')} AS Insurance_2, {_d.blank('c.Insurance_3')} AS Insurance_3,
+  {_d.blank('d.Gender')} AS Gender, {_d.blank('d.Date_of_Birth')} AS Date_of_Birth,
+  {_d.blank('d.Language')} AS Language, {_d.blank('d.Race')} AS Race,
+  {_d.blank('d.Marital_status')} AS Marital_status, {_d.blank('d.Religion')} AS Religion,
+  {_d.blank('d.Is_a_veteran')} AS Is_a_veteran, {_d.blank('d.Vital_status')} AS Vital_status,
+  {_d.blank('d.Date_Of_Death')} AS Date_Of_Death
+FROM subjects s FULL JOIN contacts c ON s.EMPI = c.EMPI
+FULL JOIN demographics d ON coalesce(s.EMPI, c.EMPI) = d.EMPI
+"""
+
+
+def _contact_sql(visit_filter: str) -> str:
+    addr = ", ".join(f"{_d.blank('c.' + a)} AS {a}" for a in ADDRESS_COLUMNS)
+    return f"""
+WITH {_d.TERMS_CTE},
+v AS (SELECT EMPI, max({_d.date('Admit_Date')}) AS last_visit_date FROM encounters
+      WHERE {visit_filter} GROUP BY EMPI)
+SELECT coalesce(s.EMPI, c.EMPI, v.EMPI) AS EMPI, {addr}, v.last_visit_date
+FROM (SELECT EMPI FROM subjects) s FULL JOIN contacts c ON s.EMPI = c.EMPI
+FULL JOIN v ON coalesce(s.EMPI, c.EMPI) = v.EMPI
+"""
+
+
+CONTACT_LAST_VISIT_SQL = _contact_sql("true")
+CONTACT_LAST_CLINIC_VISIT_SQL = _contact_sql(_d.exact("Clinic_Name", "listed_clinics"))
+
+MULTIPLE_RECORD_NUMBERS_SQL = """
+SELECT EMPI, count(*) AS rows,
+  count(DISTINCT CASE WHEN MGH_MRN <> '' THEN MGH_MRN END) AS record_numbers,
+  count(DISTINCT Subject_Id) AS subject_ids
+FROM subjects GROUP BY EMPI HAVING count(*) >= 2
+"""
+
+VISIT_COHORTS_SQL = f"""
+WITH {_d.TERMS_CTE}
+SELECT EMPI, count(*) AS visits, count(*) >= 2 AS "repeat"
+FROM encounters WHERE {_d.exact('Clinic_Name', 'listed_clinics')} GROUP BY EMPI
+"""
+
+CLINIC_ALIASES_SQL = f"""
+WITH {_d.TERMS_CTE},
+l AS (SELECT term AS label FROM ct WHERE concept = 'listed_clinics')
+SELECT label, 'label' AS kind, label AS alias FROM l
+UNION ALL
+SELECT label, 'name', regexp_replace(split_part(label, '(', 1), '^\\s+|\\s+$', '', 'g') FROM l
+WHERE regexp_matches(label, '\\([^)]*\\)')
+UNION ALL
+SELECT label, 'code', regexp_extract(label, '\\([^)]*\\)', 0) FROM l
+WHERE regexp_matches(label, '\\([^)]*\\)')
+"""
+
+
+def _extract_phy_sql(concept: str, end: str, inclusive: bool) -> str:
+    hi = f"<= TIMESTAMP '{end}'" if inclusive else f"< TIMESTAMP '{end}'"
+    return f"""
+WITH {_d.TERMS_CTE},
+r AS (SELECT EMPI, d AS Date, {_d.blank('Concept_Name')} AS Concept_Name,
+        {_d.blank('Code_Type')} AS Code_Type, {_d.blank('Result')} AS Result,
+        {_d.blank('Units')} AS Units, {_d.blank('Clinic')} AS Clinic,
+        {_d.blank('Inpatient_Outpatient')} AS Inpatient_Outpatient,
+        {_d.blank('Encounter_number')} AS Encounter_number, 'Phy' AS DataSource
+      FROM (SELECT *, {_d.date('Date')} AS d FROM vitals WHERE {_d.exact('Concept_Name', concept)})
+      WHERE d >= TIMESTAMP '{MEASUREMENT_START}' AND d {hi})
+SELECT c.EMPI, c.Subject_Id, r.Date, r.Concept_Name, r.Code_Type, r.Result, r.Units, r.Clinic,
+       r.Inpatient_Outpatient, r.Encounter_number, r.DataSource
+FROM (SELECT DISTINCT EMPI, Subject_Id FROM subjects) c LEFT JOIN r ON c.EMPI = r.EMPI
+"""
+
+
+MEASUREMENT_EXTRACT_BMI_SQL = _extract_phy_sql("bmi_phy", MEASUREMENT_END_EXCLUSIVE, False)
+MEASUREMENT_EXTRACT_BMI_AS_WRITTEN_SQL = _extract_phy_sql("bmi_phy", MEASUREMENT_END_AS_WRITTEN, True)
+
+
+def _extract_combined_sql(phy: str, lab: str) -> str:
+    b = _d.blank
+    win = (f"d >= TIMESTAMP '{MEASUREMENT_START}' AND d < TIMESTAMP '{MEASUREMENT_END_EXCLUSIVE}'")
+    return f"""
+WITH {_d.TERMS_CTE},
+r AS (
+  SELECT EMPI, d AS Date, {b('Concept_Name')} AS Concept_Name, {b('Code_Type')} AS Code_Type,
+    NULL AS Group_Id, NULL AS Test_Id, NULL AS Test_Description, NULL AS Test_Status,
+    NULL AS Abnormal_Flag, NULL AS Specimen_Type, NULL AS Correction_Flag, {b('Clinic')} AS Clinic,
+    {b('Result')} AS Result, {b('Units')} AS Units, NULL AS Result_Text, NULL AS Reference_Range,
+    {b('Encounter_number')} AS Encounter_number, {b('Inpatient_Outpatient')} AS Inpatient_Outpatient,
+    'Phy' AS DataSource
+  FROM (SELECT *, {_d.date('Date')} AS d FROM vitals WHERE {_d.exact('Concept_Name', phy)}) WHERE {win}
+  UNION ALL
+  SELECT EMPI, d, NULL, NULL, {b('Group_Id')}, {b('Test_Id')}, {b('Test_Description')},
+    {b('Test_Status')}, {b('Abnormal_Flag')}, {b('Specimen_Type')}, {b('Correction_Flag')},
+    {b('Clinic')}, {b('Result')}, {b('Reference_Units')}, {b('Result_Text')}, {b('Reference_Range')},
+    {b('Encounter_number')}, {b('Inpatient_Outpatient')}, 'Lab'
+  FROM (SELECT *, {_d.date('Seq_Date_Time')} AS d FROM labs WHERE {_d.exact('Group_Id', lab)})
+  WHERE {win})
+SELECT c.EMPI, c.Subject_Id, r.* EXCLUDE (EMPI)
+FROM (SELECT DISTINCT EMPI, Subject_Id FROM subjects) c LEFT JOIN r ON c.EMPI = r.EMPI
+"""
+
+
+MEASUREMENT_EXTRACT_HBA1C_SQL = _extract_combined_sql("hba1c_phy", "hba1c_lab")
+MEASUREMENT_EXTRACT_GLUCOSE_SQL = _extract_combined_sql("glucose_phy", "glucose_lab")
+
+_LABELLED = """
+SELECT split_part(regexp_replace(path, '^.*/', ''), '_', 1) AS label, path,
+       CAST(EMPI AS VARCHAR) AS EMPI, CAST(Dt_yr AS INTEGER) AS Dt_yr,
+       CAST(Dt_diff AS DOUBLE) AS Dt_diff, CAST(ResultVal AS DOUBLE) AS ResultVal
+FROM variable_values"""
+
+LABELLED_VARIABLE_ROWS_SQL = _LABELLED + "\nWHERE contains(path, 'Gluc') OR contains(path, 'A1c')\n"
+
+VARIABLE_PERIOD_SUMMARY_SQL = f"""
+SELECT label, EMPI, {_d.period_year('Dt_yr')} AS period, avg(ResultVal) AS mean,
+       stddev_samp(ResultVal) AS sd, max(ResultVal) AS max,
+       CAST(median(ResultVal) AS DOUBLE) AS median, count(*) AS nobs
+FROM ({_LABELLED}) WHERE Dt_yr >= 2000 GROUP BY ALL
+"""
+
+BASELINE_YEAR_SQL = f"""
+WITH r AS (SELECT * FROM ({_LABELLED})
+           WHERE Dt_yr >= 2000 AND ResultVal IS NOT NULL AND Dt_diff IS NOT NULL),
+m AS (SELECT label, EMPI, min(abs(Dt_diff)) AS md FROM r GROUP BY ALL)
+SELECT r.label, r.EMPI, min(r.Dt_yr) AS Dt_yr FROM r JOIN m ON r.label = m.label AND r.EMPI = m.EMPI
+WHERE abs(r.Dt_diff) = m.md GROUP BY r.label, r.EMPI
+"""

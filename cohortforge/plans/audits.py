@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortforge.functions import duck_rules as _d
 from cohortforge.functions.concepts import ConceptCatalog
 from cohortforge.functions.rules import NUMBER_PATTERN, is_blank, parse_event_date
 from cohortforge.sources.tables import EVENT_DATE_COLUMNS, FEED_ORDER, Tables
@@ -182,3 +183,48 @@ def approx_lab_percentiles(labs_typed: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
             .select("Group_Id", "year", "n", F.col("_q")[0].alias("p05"),
                     F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p95")))
+
+
+# ---------------------------------------------------------------- expected results in DuckDB SQL
+# Independent statements of what the jobs above return, over views named after
+# the tables; the test suite compares them with the Spark results.
+
+_FEEDS_SQL = (("Phy", "vitals", "Date"), ("Lab", "labs", "Seq_Date_Time"),
+              ("Med", "medications", "Medication_Date"), ("Dia", "diagnoses", "Date"),
+              ("Enc", "encounters", "Admit_Date"))
+
+_EVENTS_SQL = " UNION ALL ".join(
+    f"SELECT '{code}' AS feed, EMPI, src_file, src_line, {_d.date(col)} AS d FROM {table}"
+    for code, table, col in _FEEDS_SQL)
+
+DELIVERY_FILE_CATALOG_SQL = f"""
+SELECT feed, src_file, count(*) AS rows, count(DISTINCT EMPI) AS patients, max(src_line) AS max_line,
+       min(d) AS first_date, max(d) AS last_date, count(*) FILTER (WHERE d IS NULL) AS undated
+FROM ({_EVENTS_SQL}) GROUP BY feed, src_file
+"""
+
+LAST_CLINICAL_RECORD_SQL = f"""
+WITH e AS (SELECT *, CASE feed WHEN 'Phy' THEN 0 WHEN 'Lab' THEN 1 WHEN 'Med' THEN 2
+                             WHEN 'Dia' THEN 3 ELSE 4 END AS r
+           FROM ({_EVENTS_SQL}) WHERE d IS NOT NULL),
+m AS (SELECT EMPI, min(d) AS first_record, max(d) AS last_record, count(*) AS records
+      FROM e GROUP BY EMPI)
+SELECT m.EMPI, m.first_record, m.last_record,
+  (SELECT feed FROM e WHERE e.EMPI = m.EMPI AND e.d = m.last_record ORDER BY r LIMIT 1) AS last_feed,
+  m.records
+FROM m
+"""
+
+
+def _unparsed(code, table, col):
+    blank = f"({col} IS NULL OR regexp_full_match({col}, '\\s*'))"
+    parsed = f"({_d.date(col)} IS NOT NULL)"
+    return (f"SELECT '{code}' AS feed, '{col}' AS column_name, count(*) AS rows, "
+            f"count(*) FILTER (WHERE {blank}) AS missing, "
+            f"count(*) FILTER (WHERE NOT {blank} AND NOT {parsed}) AS unreadable, "
+            f"count(*) FILTER (WHERE {parsed}) AS parsed FROM {table}")
+
+
+UNPARSED_DATES_SQL = " UNION ALL ".join(
+    [_unparsed(c, t, col) for c, t, col in _FEEDS_SQL]
+    + [_unparsed("Enc", "encounters", "Discharge_Date")])

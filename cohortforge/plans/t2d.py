@@ -25,6 +25,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortforge.functions import duck_rules as _d
 from cohortforge.functions.concepts import ConceptCatalog
 from cohortforge.functions.rules import clean_result, parse_event_date, period_from_2003
 from cohortforge.operators.periods import carry_forward_max, densify
@@ -341,3 +342,171 @@ def rule_validation_metrics(cohort_rows: DataFrame, chart_reviews: DataFrame,
                     ratio(c("tp"), c("tp") + c("fp")).alias("ppv"),
                     ratio(c("tp"), c("tp") + c("fn")).alias("sensitivity"),
                     ratio(c("tn"), c("tn") + c("fp")).alias("specificity"))
+
+
+# ---------------------------------------------------------------- expected results in DuckDB SQL
+# Independent statements of what the jobs above return, over views named after
+# the tables; the test suite compares them with the Spark results.
+
+_EVENTS_CTE = f"""
+ev AS (
+  SELECT EMPI, 'a1c' AS kind, {_d.date('Date')} AS d, {_d.clean('Result')} AS v, NULL::BOOLEAN AS phys
+  FROM vitals WHERE {_d.exact('Concept_Name', 'hba1c_phy')}
+  UNION ALL
+  SELECT EMPI, 'a1c', {_d.date('Seq_Date_Time')}, {_d.clean('Result')}, NULL
+  FROM labs WHERE {_d.exact('Group_Id', 'hba1c_lab')}
+  UNION ALL
+  SELECT EMPI, 't1d_rx', {_d.date('Medication_Date')}, NULL, NULL FROM medications
+  WHERE {_d.pattern('Medication', 't1d_rx')} AND NOT coalesce(lower(Clinic) = 'emergency', false)
+    AND NOT coalesce(contains(lower(Medication), 'aspartame'), false)
+  UNION ALL
+  SELECT EMPI, 't2d_rx', {_d.date('Medication_Date')}, NULL, NULL FROM medications
+  WHERE {_d.pattern('Medication', 't2d_rx')}
+  UNION ALL
+  SELECT EMPI, 't1d_dx', {_d.date('Date')}, NULL, NULL FROM diagnoses
+  WHERE {_d.pattern('Diagnosis_Name', 't1d_dx')}
+  UNION ALL
+  SELECT EMPI, 't2d_dx', {_d.date('Date')}, NULL, coalesce(upper(Code_Type) IN ('LMR', 'ONCALL'), false)
+  FROM diagnoses WHERE {_d.pattern('Diagnosis_Name', 't2d_dx')}
+)"""
+
+_FEATURES_CTE = f"""
+coh AS (SELECT EMPI, min(Subject_Id) AS Subject_Id FROM subjects GROUP BY EMPI),
+per AS (
+  SELECT EMPI, {_d.period_2003('d')} AS period,
+    max(v) FILTER (WHERE kind = 'a1c') AS HbA1c_max, avg(v) FILTER (WHERE kind = 'a1c') AS HbA1c_mean,
+    stddev_samp(v) FILTER (WHERE kind = 'a1c') AS HbA1c_std,
+    count(v) FILTER (WHERE kind = 'a1c') AS HbA1c_count,
+    count(*) FILTER (WHERE kind = 't1d_rx' AND d IS NOT NULL) AS T1DRx_count,
+    count(*) FILTER (WHERE kind = 't2d_rx' AND d IS NOT NULL) AS T2DRx_count,
+    count(*) FILTER (WHERE kind = 't1d_dx' AND d IS NOT NULL) AS T1DDx_count,
+    count(*) FILTER (WHERE kind = 't2d_dx' AND d IS NOT NULL) AS T2DDx_count,
+    count(*) FILTER (WHERE kind = 't2d_dx' AND phys) AS PhyscnDia_sum
+  FROM ev GROUP BY ALL),
+firsts AS (
+  SELECT EMPI, min(d) FILTER (WHERE kind = 't1d_rx') AS T1DRxDt_min,
+    min(d) FILTER (WHERE kind = 't2d_rx') AS T2DRxDt_min,
+    min(d) FILTER (WHERE kind = 't1d_dx') AS T1DDxDt_min,
+    min(d) FILTER (WHERE kind = 't2d_dx') AS T2DDxDt_min
+  FROM ev GROUP BY EMPI),
+feat AS (
+  SELECT per.EMPI, coh.Subject_Id, CAST(per.period AS INTEGER) AS period, HbA1c_max, HbA1c_mean,
+    HbA1c_std, HbA1c_count,
+    CAST(CASE WHEN HbA1c_max >= 6.5 THEN 2 WHEN HbA1c_max >= 5.7 THEN 1
+              WHEN HbA1c_max IS NOT NULL THEN 0 ELSE -9 END AS INTEGER) AS hba1c_flg,
+    T1DRx_count, T2DRx_count, T1DRxDt_min, T2DRxDt_min,
+    coalesce(T1DRxDt_min < T2DRxDt_min, false) AS Rxout,
+    T1DDx_count, T2DDx_count, PhyscnDia_sum, PhyscnDia_sum >= 2 AS physcn_flg,
+    T1DDxDt_min, T2DDxDt_min, coalesce(T1DDxDt_min < T2DDxDt_min, false) AS Dxout
+  FROM per JOIN coh ON per.EMPI = coh.EMPI JOIN firsts ON per.EMPI = firsts.EMPI)"""
+
+T2D_PERIOD_FEATURES_SQL = f"""
+WITH {_d.TERMS_CTE}, {_EVENTS_CTE}, {_FEATURES_CTE}
+SELECT * FROM feat
+"""
+
+_CLASSIFIED_CTE = """
+rules AS (
+  SELECT *, CASE
+    WHEN NOT Dxout AND ((T2DDx_count > 0 AND T1DRx_count > 0 AND T2DRx_count > 0 AND NOT Rxout)
+      OR (T2DDx_count > 0 AND T1DRx_count > 0 AND T2DRx_count = 0 AND physcn_flg)
+      OR (T2DDx_count > 0 AND T1DRx_count = 0 AND T2DRx_count = 0 AND hba1c_flg = 2)
+      OR (T2DDx_count = 0 AND T2DRx_count > 0 AND hba1c_flg = 2)) THEN 2.0
+    WHEN NOT Dxout AND T2DDx_count = 0 AND T1DRx_count = 0 AND T2DRx_count = 0 AND hba1c_flg = 1
+      THEN 1.0
+    ELSE 0.0 END AS rule FROM feat),
+coded AS (
+  SELECT *, CAST(CASE WHEN rule <> 0 THEN 8 WHEN hba1c_flg > 0 THEN 1 WHEN T1DDx_count > 0 THEN 2
+    WHEN T2DDx_count > 0 THEN 3 WHEN T1DRx_count > 0 THEN 4 WHEN T2DRx_count > 0 THEN 5
+    WHEN Dxout THEN 6 WHEN Rxout THEN 7 ELSE 8 END AS INTEGER) AS suspicious_unknown FROM rules),
+cls AS (
+  SELECT * EXCLUDE (rule, suspicious_unknown),
+    CAST(CASE WHEN rule = 0 AND suspicious_unknown < 8 THEN 1.5 ELSE rule END AS DOUBLE) AS T2Dcase,
+    suspicious_unknown FROM coded)"""
+
+T2D_CASE_RULES_SQL = f"""
+WITH {_d.TERMS_CTE}, {_EVENTS_CTE}, {_FEATURES_CTE}, {_CLASSIFIED_CTE}
+SELECT EMPI, period, CAST(rule AS DOUBLE) AS T2Dcase FROM rules
+"""
+
+T2D_SUSPICIOUS_UNKNOWN_SQL = f"""
+WITH {_d.TERMS_CTE}, {_EVENTS_CTE}, {_FEATURES_CTE}, {_CLASSIFIED_CTE}
+SELECT EMPI, period, T2Dcase, suspicious_unknown FROM cls
+"""
+
+_COHORT_CTE = """
+grid AS (SELECT EMPI, CAST(unnest(range(1, 11)) AS INTEGER) AS period FROM (SELECT DISTINCT EMPI FROM cls)),
+dense AS (SELECT * FROM cls FULL JOIN grid USING (EMPI, period)),
+cohort AS (
+  SELECT EMPI, Subject_Id, period, HbA1c_max, HbA1c_mean, HbA1c_std, HbA1c_count, hba1c_flg,
+    T1DRx_count, T2DRx_count, T1DRxDt_min, T2DRxDt_min, Rxout, T1DDx_count, T2DDx_count,
+    PhyscnDia_sum, physcn_flg, T1DDxDt_min, T2DDxDt_min, Dxout, T2Dcase, suspicious_unknown,
+    CASE WHEN period BETWEEN 1 AND 10 THEN
+      max(CASE WHEN period BETWEEN 1 AND 10 THEN T2Dcase END) OVER (PARTITION BY EMPI ORDER BY period
+        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) END AS rT2Dcase
+  FROM dense)"""
+
+T2D_LONGITUDINAL_COHORT_SQL = f"""
+WITH {_d.TERMS_CTE}, {_EVENTS_CTE}, {_FEATURES_CTE}, {_CLASSIFIED_CTE}, {_COHORT_CTE}
+SELECT * FROM cohort
+"""
+
+T2D_STATUS_WIDE_SQL = f"""
+WITH {_d.TERMS_CTE}, {_EVENTS_CTE}, {_FEATURES_CTE}, {_CLASSIFIED_CTE}
+SELECT EMPI, {", ".join(f"max(T2Dcase) FILTER (WHERE period = {p}) AS Period_{p}" for p in range(1, 12))}
+FROM cls GROUP BY EMPI
+"""
+
+T2D_PERIOD_COVERAGE_SQL = f"""
+WITH {_d.TERMS_CTE}, {_EVENTS_CTE}, {_FEATURES_CTE}, {_CLASSIFIED_CTE}, {_COHORT_CTE}
+SELECT period, count(T2Dcase) AS T2Dcase_rows, count(rT2Dcase) AS rT2Dcase_rows
+FROM cohort GROUP BY period
+"""
+
+T2D_STATUS_FREQUENCIES_SQL = f"""
+WITH {_d.TERMS_CTE}, {_EVENTS_CTE}, {_FEATURES_CTE}, {_CLASSIFIED_CTE}, {_COHORT_CTE}
+SELECT * FROM (
+  SELECT 'T2Dcase' AS measure, T2Dcase AS status, count(*) AS rows FROM cohort
+  WHERE T2Dcase IS NOT NULL GROUP BY T2Dcase
+  UNION ALL
+  SELECT 'rT2Dcase', rT2Dcase, count(*) FROM cohort WHERE rT2Dcase IS NOT NULL GROUP BY rT2Dcase)
+ORDER BY measure, rows DESC, status
+"""
+
+COHORT_PERIOD_PREVALENCE_SQL = f"""
+WITH {_d.TERMS_CTE}, {_EVENTS_CTE}, {_FEATURES_CTE}, {_CLASSIFIED_CTE}, {_COHORT_CTE}
+SELECT period, count(DISTINCT EMPI) AS patients,
+  count(*) FILTER (WHERE rT2Dcase = 2) AS t2d, count(*) FILTER (WHERE rT2Dcase = 1.5) AS suspicious,
+  count(*) FILTER (WHERE rT2Dcase = 1) AS pre, count(*) FILTER (WHERE rT2Dcase = 0) AS unknown,
+  count(*) FILTER (WHERE rT2Dcase IS NULL) AS missing,
+  count(*) FILTER (WHERE rT2Dcase = 2) / count(DISTINCT EMPI) AS prevalence
+FROM cohort WHERE period BETWEEN 1 AND 10 GROUP BY period
+"""
+
+VISIT_COHORT_T2D_SQL = (T2D_LONGITUDINAL_COHORT_SQL
+                        .replace("coh AS (SELECT EMPI, min(Subject_Id) AS Subject_Id FROM subjects GROUP BY EMPI)",
+                                 "coh AS (SELECT EMPI, min(Subject_Id) AS Subject_Id FROM subjects "
+                                 "WHERE EMPI IN (SELECT EMPI FROM encounters WHERE "
+                                 + _d.exact("Clinic_Name", "listed_clinics") + ") GROUP BY EMPI)"))
+
+DIABETES_FIRST_DATES_SQL = f"""
+WITH {_d.TERMS_CTE}, {_EVENTS_CTE},
+f AS (SELECT EMPI, min(d) FILTER (WHERE kind = 't1d_rx') AS T1DRxDt_min,
+        min(d) FILTER (WHERE kind = 't2d_rx') AS T2DRxDt_min,
+        min(d) FILTER (WHERE kind = 't1d_dx') AS T1DDxDt_min,
+        min(d) FILTER (WHERE kind = 't2d_dx') AS T2DDxDt_min
+      FROM ev WHERE d IS NOT NULL AND kind <> 'a1c' GROUP BY EMPI)
+SELECT EMPI, T1DRxDt_min, T2DRxDt_min, coalesce(T1DRxDt_min < T2DRxDt_min, false) AS Rxout,
+  T1DDxDt_min, T2DDxDt_min, coalesce(T1DDxDt_min < T2DDxDt_min, false) AS Dxout FROM f
+"""
+
+HBA1C_READINGS_SQL = f"""
+WITH {_d.TERMS_CTE}
+SELECT EMPI, {_d.date('Date')} AS Date, CAST(year({_d.date('Date')}) AS INTEGER) AS year, Result,
+  {_d.clean('Result')} AS value, {_d.blank('Units')} AS Units, 'Phy' AS DataSource, src_file, src_line
+FROM vitals WHERE {_d.exact('Concept_Name', 'hba1c_phy')}
+UNION ALL
+SELECT EMPI, {_d.date('Seq_Date_Time')}, CAST(year({_d.date('Seq_Date_Time')}) AS INTEGER), Result,
+  {_d.clean('Result')}, {_d.blank('Reference_Units')}, 'Lab', src_file, src_line
+FROM labs WHERE {_d.exact('Group_Id', 'hba1c_lab')}
+"""

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortforge.functions.concepts import concept_term_table as _term_table
 from cohortforge.functions.concepts import match_concept
+from cohortforge.functions import duck_rules as _d
 from cohortforge.functions.concepts import tag_concepts as _tag
 from cohortforge.plans import audits, phenotypes, staging, studies, t2d
 from cohortforge.session import shared_dir
@@ -370,3 +371,28 @@ def approx_patients_by_concept_year(spark: SparkSession, folder: str) -> DataFra
 def approx_lab_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated 5th, 50th and 95th percentiles of lab results per group and year."""
     return audits.approx_lab_percentiles(staging.labs_typed(Tables(spark, folder).labs))
+
+
+# ---------------------------------------------------------------- expected results of the matching jobs
+
+CONCEPT_MATCH_SQL = f"""
+WITH {_d.TERMS_CTE}
+SELECT *, 1 AS t1d_rx FROM medications WHERE {_d.pattern('Medication', 't1d_rx')}
+"""
+
+CONCEPT_MATCH_TABLE_SQL = f"""
+WITH {_d.TERMS_CTE}
+SELECT *, 1 AS renal_dx FROM diagnoses
+WHERE {_d.pattern('Diagnosis_Name', 'renal_dx_name')} OR {_d.exact('Code', 'renal_dx_code')}
+"""
+
+_PHY_TAGS = ("bmi_phy", "weight_phy", "hba1c_phy", "glucose_phy", "creatinine_phy", "egfr_phy",
+             "microalb_phy", "hdl_phy", "trig_phy")
+
+TAG_CONCEPTS_SQL = f"""
+WITH {_d.TERMS_CTE}
+SELECT EMPI, Concept_Name, src_file, src_line,
+  {", ".join(f"{_d.exact('Concept_Name', c)} AS {c}" for c in _PHY_TAGS)},
+  {" OR ".join(_d.exact('Concept_Name', c) for c in _PHY_TAGS)} AS any_concept
+FROM vitals
+"""

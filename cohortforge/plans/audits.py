@@ -228,3 +228,53 @@ def _unparsed(code, table, col):
 UNPARSED_DATES_SQL = " UNION ALL ".join(
     [_unparsed(c, t, col) for c, t, col in _FEEDS_SQL]
     + [_unparsed("Enc", "encounters", "Discharge_Date")])
+
+
+def _matches_sql(table, code, col):
+    """(concept, row) pairs of a feed's exact and pattern concepts, repeats kept."""
+    return f"""
+  SELECT t.concept, x.* FROM {table} x JOIN ct t
+    ON t.feed = '{code}' AND t.method = 'exact' AND x.{col} <> '' AND x.{col} = t.term
+  UNION ALL
+  SELECT p.concept, x.* FROM {table} x JOIN (
+      SELECT pat.concept, pat.rx FROM pat JOIN (SELECT DISTINCT concept, feed, method FROM ct) c
+      ON pat.concept = c.concept WHERE c.feed = '{code}' AND c.method = 'pattern') p
+    ON x.{col} <> '' AND regexp_matches(x.{col}, p.rx)"""
+
+
+RESULT_PARSE_AUDIT_SQL = f"""
+WITH {_d.TERMS_CTE},
+r AS (SELECT concept, Result FROM ({_matches_sql('vitals', 'Phy', 'Concept_Name')})
+      UNION ALL SELECT concept, Result FROM ({_matches_sql('labs', 'Lab', 'Group_Id')})),
+c AS (SELECT concept, coalesce(regexp_full_match(Result, '{_d._NUM}'), false) AS num,
+        (Result IS NULL OR regexp_full_match(Result, '\\s*')) AS emp,
+        coalesce(regexp_matches(Result, '^\\s*[<>]'), false) AS cen FROM r)
+SELECT concept, count(*) AS rows, count(*) FILTER (WHERE num) AS numeric,
+  count(*) FILTER (WHERE NOT num AND NOT emp AND cen) AS censored,
+  count(*) FILTER (WHERE emp) AS empty,
+  count(*) FILTER (WHERE NOT num AND NOT emp AND NOT cen) AS other
+FROM c GROUP BY concept
+"""
+
+_FEED_MATCH_COLUMNS = (("Phy", "vitals", "Concept_Name"), ("Lab", "labs", "Group_Id"),
+                       ("Med", "medications", "Medication"), ("Enc", "encounters", "Clinic_Name"))
+
+FEED_PROFILE_SQL = f"""
+WITH {_d.TERMS_CTE},
+m AS ({" UNION ALL ".join(f"SELECT '{c}' AS feed, concept, EMPI FROM ({_matches_sql(t, c, col)})" for c, t, col in _FEED_MATCH_COLUMNS)}
+      UNION ALL SELECT 'Dia', concept, EMPI FROM (
+        SELECT t.concept, x.EMPI FROM diagnoses x JOIN ct t ON t.feed = 'Dia' AND t.method = 'exact'
+          AND x.Code <> '' AND x.Code = t.term AND t.column_name = 'Code'
+        UNION ALL
+        SELECT p.concept, x.EMPI FROM diagnoses x JOIN (
+          SELECT pat.concept, pat.rx FROM pat JOIN (SELECT DISTINCT concept, feed, method, column_name FROM ct) c
+          ON pat.concept = c.concept WHERE c.feed = 'Dia' AND c.method = 'pattern'
+          AND c.column_name = 'Diagnosis_Name') p
+        ON x.Diagnosis_Name <> '' AND regexp_matches(x.Diagnosis_Name, p.rx))),
+whole AS ({" UNION ALL ".join(f"SELECT '{c}' AS feed, NULL AS concept, count(*) AS rows, count(DISTINCT EMPI) AS patients FROM {t}" for c, t, _ in _FEEDS_SQL)}),
+keyed AS (SELECT DISTINCT feed, concept FROM ct),
+per AS (SELECT k.feed, k.concept, count(m.EMPI) AS rows, count(DISTINCT m.EMPI) AS patients
+        FROM keyed k LEFT JOIN m ON k.feed = m.feed AND k.concept = m.concept GROUP BY k.feed, k.concept)
+SELECT feed, concept, rows, patients, rows > patients AS multiple FROM whole
+UNION ALL SELECT feed, concept, rows, patients, rows > patients FROM per
+"""

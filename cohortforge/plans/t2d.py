@@ -510,3 +510,17 @@ SELECT EMPI, {_d.date('Seq_Date_Time')}, CAST(year({_d.date('Seq_Date_Time')}) A
   {_d.clean('Result')}, {_d.blank('Reference_Units')}, 'Lab', src_file, src_line
 FROM labs WHERE {_d.exact('Group_Id', 'hba1c_lab')}
 """
+
+RULE_VALIDATION_METRICS_SQL = f"""
+WITH {_d.TERMS_CTE}, {_EVENTS_CTE}, {_FEATURES_CTE}, {_CLASSIFIED_CTE}, {_COHORT_CTE},
+rv AS (SELECT EMPI, Diabetes_Status = 'Type 2 diabetes' AS label FROM chart_reviews
+       WHERE EMPI IN (SELECT EMPI FROM subjects) AND Diabetes_Status <> 'Unable to determine'),
+rp AS (SELECT EMPI, bool_or(rT2Dcase = 2) AS rule FROM cohort GROUP BY EMPI),
+s AS (SELECT rv.label, coalesce(rp.rule, false) AS rule FROM rv LEFT JOIN rp ON rv.EMPI = rp.EMPI),
+m AS (SELECT count(*) AS reviewed, count(*) FILTER (WHERE label AND rule) AS tp,
+        count(*) FILTER (WHERE NOT label AND rule) AS fp, count(*) FILTER (WHERE label AND NOT rule) AS fn,
+        count(*) FILTER (WHERE NOT label AND NOT rule) AS tn FROM s)
+SELECT *, CASE WHEN tp + fp > 0 THEN tp / (tp + fp) END AS ppv,
+  CASE WHEN tp + fn > 0 THEN tp / (tp + fn) END AS sensitivity,
+  CASE WHEN tn + fp > 0 THEN tn / (tn + fp) END AS specificity FROM m
+"""

@@ -12,8 +12,8 @@ from cohortforge.functions.concepts import concept_term_table as _term_table
 from cohortforge.functions.concepts import match_concept
 from cohortforge.functions import duck_rules as _d
 from cohortforge.functions.concepts import tag_concepts as _tag
-from cohortforge.plans import audits, phenotypes, staging, studies, t2d
-from cohortforge.session import shared_dir
+from cohortforge.plans import audits, incremental, phenotypes, staging, studies, t2d
+from cohortforge.session import run_dir, shared_dir
 from cohortforge.sources.sinks import replace_table
 from cohortforge.sources.tables import Tables
 
@@ -396,3 +396,15 @@ SELECT EMPI, Concept_Name, src_file, src_line,
   {" OR ".join(_d.exact('Concept_Name', c) for c in _PHY_TAGS)} AS any_concept
 FROM vitals
 """
+
+
+# ---------------------------------------------------------------- incremental refresh
+
+
+def incremental_phenotype_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply every delivered file in order to a fresh phenotype store; return the stored table."""
+    t = Tables(spark, folder)
+    store = incremental.PhenotypeStore(spark, run_dir(spark, "phenotype-store"))
+    feeds = {code: t.feed(code) for code in incremental.PHENOTYPE_FEEDS}
+    out = incremental.refresh_phenotypes(spark, store, t.subjects, t.demographics, feeds, t.concepts)
+    return out.select(*phenotypes.PHENOTYPE_COLUMNS)

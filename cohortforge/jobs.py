@@ -7,12 +7,14 @@ The functions only plan; nothing runs until the caller acts on the result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortforge.functions.concepts import concept_term_table as _term_table
 from cohortforge.functions.concepts import match_concept
 from cohortforge.functions import duck_rules as _d
 from cohortforge.functions.concepts import tag_concepts as _tag
-from cohortforge.plans import audits, incremental, phenotypes, staging, studies, t2d
+from cohortforge.plans import audits, incremental, models, phenotypes, staging, studies, t2d
+from cohortforge.functions.rules import period_from_year
 from cohortforge.session import run_dir, shared_dir
 from cohortforge.sources.sinks import replace_table
 from cohortforge.sources.tables import Tables
@@ -408,3 +410,32 @@ def incremental_phenotype_refresh(spark: SparkSession, folder: str) -> DataFrame
     feeds = {code: t.feed(code) for code in incremental.PHENOTYPE_FEEDS}
     out = incremental.refresh_phenotypes(spark, store, t.subjects, t.demographics, feeds, t.concepts)
     return out.select(*phenotypes.PHENOTYPE_COLUMNS)
+
+
+# ---------------------------------------------------------------- models
+
+
+def bmi_trajectory_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Three k-means groups of patients by BMI period means of 2017-2020."""
+    return models.bmi_trajectory_groups(studies.trajectory_wide(Tables(spark, folder).vitals))
+
+
+def t2d_status_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Chart-review T2D probability per cohort patient; the fitted model is saved."""
+    t = Tables(spark, folder)
+    path = f"{run_dir(spark, 'models')}/t2d_status_classifier"
+    return models.t2d_status_classifier(_t2d_cohort_rows(t), t.chart_reviews, model_path=path)
+
+
+def _period_means(readings: DataFrame) -> DataFrame:
+    return (readings.groupBy("EMPI", "period").agg(F.avg("value").alias("y"))
+            .select("EMPI", F.col("period").alias("t"), "y"))
+
+
+def trajectory_latent_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Latent BMI and HbA1c trajectory classes from a group-based trajectory model."""
+    t = Tables(spark, folder)
+    bmi = _period_means(studies.bmi_readings(t.vitals))
+    a1c = t2d.hba1c_readings(t.vitals, t.labs, t.concepts).where(F.col("year") >= 2000) \
+        .select("EMPI", period_from_year("year").alias("period"), "value")
+    return models.trajectory_latent_classes({"BMI": bmi, "HbA1c": _period_means(a1c)})

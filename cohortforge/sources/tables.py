@@ -25,6 +25,10 @@ EVENT_DATE_COLUMNS = {"Phy": "Date", "Lab": "Seq_Date_Time", "Med": "Medication_
 # The order feeds are listed in reports, also used to break ties between feeds.
 FEED_ORDER = ("Phy", "Lab", "Med", "Dia", "Enc")
 
+# Loaded term catalogues, keyed by application and the term table's files, so
+# jobs of one application read a term table once; rewritten files reload.
+_CATALOGS: dict[tuple, ConceptCatalog] = {}
+
 
 class Tables:
     """Lazy access to the tables of one extract folder."""
@@ -89,4 +93,8 @@ class Tables:
 
     @cached_property
     def concepts(self) -> ConceptCatalog:
-        return ConceptCatalog.from_terms(self.concept_terms)
+        terms = self.concept_terms
+        key = (self.spark.sparkContext.applicationId, tuple(sorted(terms.inputFiles())))
+        if key not in _CATALOGS:
+            _CATALOGS[key] = ConceptCatalog.from_terms(terms)
+        return _CATALOGS[key]

@@ -264,6 +264,12 @@ def hba1c_readings(spark: SparkSession, folder: str) -> DataFrame:
     return t2d.hba1c_readings(t.vitals, t.labs, t.concepts)
 
 
+def incident_prevalent_t2d(spark: SparkSession, folder: str) -> DataFrame:
+    """Incident or prevalent T2D per cohort patient relative to the glucose baseline year."""
+    t = Tables(spark, folder)
+    return t2d.incident_prevalent(_t2d_cohort_rows(t), studies.baseline_year(t.variable_values))
+
+
 def review_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Stratified, reproducible chart-review sample of unreviewed cohort patients."""
     t = Tables(spark, folder)

@@ -297,6 +297,30 @@ def hba1c_readings(vitals: DataFrame, labs: DataFrame, concepts: ConceptCatalog)
             .unionByName(part(labs, "hba1c_lab", "Seq_Date_Time", "Reference_Units", "Lab")))
 
 
+def incident_prevalent(cohort_rows: DataFrame, baselines: DataFrame, label: str = "Gluc") -> DataFrame:
+    """Incident or prevalent type 2 diabetes relative to each patient's baseline.
+
+    The onset period is the first period with carried-forward status 2; the
+    baseline is the patient's ``label`` baseline year (from ``baseline_year``,
+    whose ids lost their leading zeros and are padded back to nine digits)
+    put in the cohort's periods.  Onset at or before the baseline period is
+    prevalent, after it incident; 'no_t2d' without onset, 'no_baseline'
+    without a baseline.  One row per patient of the longitudinal cohort.
+    """
+    onset = cohort_rows.groupBy("EMPI").agg(
+        F.min(F.when(F.col("rT2Dcase") == 2, F.col("period"))).alias("onset_period"))
+    base = (baselines.where(F.col("label") == label)
+            .select(F.lpad("EMPI", 9, "0").alias("EMPI"), F.col("Dt_yr").alias("baseline_year")))
+    year = F.col("baseline_year")
+    base_period = F.when(year < 2003, 1).otherwise(F.floor((year - 1999) / 2)).cast("int")
+    joined = onset.join(base, "EMPI", "left").withColumn("baseline_period", base_period)
+    status = (F.when(year.isNull(), "no_baseline").when(F.col("onset_period").isNull(), "no_t2d")
+              .when(F.col("onset_period") <= F.col("baseline_period"), "prevalent")
+              .otherwise("incident"))
+    return joined.select("EMPI", year.cast("int").alias("baseline_year"), "baseline_period",
+                         F.col("onset_period").cast("int"), status.alias("status"))
+
+
 def review_sample(cohort_rows: DataFrame, chart_reviews: DataFrame, m: int = 25,
                   seed: int = 20240101) -> DataFrame:
     """A reproducible stratified sample of unreviewed patients for chart review.
@@ -524,3 +548,23 @@ SELECT *, CASE WHEN tp + fp > 0 THEN tp / (tp + fp) END AS ppv,
   CASE WHEN tp + fn > 0 THEN tp / (tp + fn) END AS sensitivity,
   CASE WHEN tn + fp > 0 THEN tn / (tn + fp) END AS specificity FROM m
 """
+
+INCIDENT_PREVALENT_T2D_SQL = f"""
+WITH {_d.TERMS_CTE}, {_EVENTS_CTE}, {_FEATURES_CTE}, {_CLASSIFIED_CTE}, {_COHORT_CTE},
+onset AS (SELECT EMPI, min(period) FILTER (WHERE rT2Dcase = 2) AS onset_period FROM cohort GROUP BY EMPI),
+v AS (SELECT lpad(CAST(EMPI AS VARCHAR), 9, '0') AS EMPI, Dt_yr, Dt_diff FROM variable_values
+      WHERE split_part(regexp_replace(path, '^.*/', ''), '_', 1) = 'Gluc' AND Dt_yr >= 2000
+        AND ResultVal IS NOT NULL AND Dt_diff IS NOT NULL),
+m AS (SELECT EMPI, min(abs(Dt_diff)) AS md FROM v GROUP BY EMPI),
+b AS (SELECT v.EMPI, min(v.Dt_yr) AS baseline_year FROM v JOIN m ON v.EMPI = m.EMPI
+      WHERE abs(v.Dt_diff) = m.md GROUP BY v.EMPI)
+SELECT onset.EMPI, CAST(b.baseline_year AS INTEGER) AS baseline_year,
+  CAST(CASE WHEN b.baseline_year < 2003 THEN 1 ELSE floor((b.baseline_year - 1999) / 2) END AS INTEGER)
+    AS baseline_period,
+  CAST(onset_period AS INTEGER) AS onset_period,
+  CASE WHEN b.baseline_year IS NULL THEN 'no_baseline' WHEN onset_period IS NULL THEN 'no_t2d'
+       WHEN onset_period <= CASE WHEN b.baseline_year < 2003 THEN 1
+                                 ELSE floor((b.baseline_year - 1999) / 2) END THEN 'prevalent'
+       ELSE 'incident' END AS status
+FROM onset LEFT JOIN b ON onset.EMPI = b.EMPI
+"""

@@ -173,6 +173,19 @@ def _cohort_pairs(subjects: DataFrame) -> DataFrame:
     return subjects.select("EMPI", "Subject_Id").distinct()
 
 
+def _attach_cohort(cohort: DataFrame, readings: DataFrame, columns) -> DataFrame:
+    """Every cohort pair with each of its patient's readings, or once with NULLs.
+
+    Written as readings joined to the cohort plus the members without
+    readings, instead of one left join from the cohort: a patient with a
+    large share of the readings then sits on a side adaptive execution may
+    split, and the anti join only needs each patient's id once.
+    """
+    matched = readings.join(cohort, "EMPI", "inner")
+    without = cohort.join(readings.select("EMPI").distinct(), "EMPI", "left_anti")
+    return matched.unionByName(without, allowMissingColumns=True).select(*columns)
+
+
 def measurement_extract_phy(subjects: DataFrame, vitals: DataFrame, concept: Concept,
                             start: str = MEASUREMENT_START,
                             end: str = MEASUREMENT_END_EXCLUSIVE,
@@ -190,7 +203,7 @@ def measurement_extract_phy(subjects: DataFrame, vitals: DataFrame, concept: Con
                 .select("EMPI", F.col("_date").alias("Date"),
                         *[b(c).alias(c) for c in PHY_EXTRACT_COLUMNS[3:10]],
                         F.lit("Phy").alias("DataSource")))
-    return _cohort_pairs(subjects).join(readings, "EMPI", "left").select(*PHY_EXTRACT_COLUMNS)
+    return _attach_cohort(_cohort_pairs(subjects), readings, PHY_EXTRACT_COLUMNS)
 
 
 def measurement_extract_combined(subjects: DataFrame, vitals: DataFrame, labs: DataFrame,
@@ -223,7 +236,7 @@ def measurement_extract_combined(subjects: DataFrame, vitals: DataFrame, labs: D
                   b("Inpatient_Outpatient").alias("Inpatient_Outpatient"),
                   F.lit("Lab").alias("DataSource")))
     readings = vit.unionByName(lb)
-    return _cohort_pairs(subjects).join(readings, "EMPI", "left").select(*COMBINED_EXTRACT_COLUMNS)
+    return _attach_cohort(_cohort_pairs(subjects), readings, COMBINED_EXTRACT_COLUMNS)
 
 
 # ---------------------------------------------------------------- per-variable extracts

@@ -270,6 +270,21 @@ def incident_prevalent_t2d(spark: SparkSession, folder: str) -> DataFrame:
     return t2d.incident_prevalent(_t2d_cohort_rows(t), studies.baseline_year(t.variable_values))
 
 
+def case_before_baseline(spark: SparkSession, folder: str) -> DataFrame:
+    """Cohort patients whose first T2D evidence precedes their glucose baseline year."""
+    t = Tables(spark, folder)
+    first = t2d.first_t2d_evidence(t.vitals, t.labs, t.medications, t.diagnoses, t.concepts)
+    return t2d.case_before_baseline(t.subjects, first, studies.baseline_year(t.variable_values))
+
+
+def cohort_attrition(spark: SparkSession, folder: str) -> DataFrame:
+    """Roster patients left after each cohort-building step."""
+    t = Tables(spark, folder)
+    visited = studies.visit_cohorts(t.encounters, t.concepts["listed_clinics"])
+    return t2d.cohort_attrition(t.subjects, _t2d_events(t), visited,
+                                studies.baseline_year(t.variable_values), _t2d_cohort_rows(t))
+
+
 def review_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Stratified, reproducible chart-review sample of unreviewed cohort patients."""
     t = Tables(spark, folder)

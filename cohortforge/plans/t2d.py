@@ -321,6 +321,71 @@ def incident_prevalent(cohort_rows: DataFrame, baselines: DataFrame, label: str
                          F.col("onset_period").cast("int"), status.alias("status"))
 
 
+def first_t2d_evidence(vitals: DataFrame, labs: DataFrame, medications: DataFrame,
+                       diagnoses: DataFrame, concepts: ConceptCatalog,
+                       a1c_threshold: float = HBA1C_DIABETES) -> DataFrame:
+    """Earliest dated T2D evidence per patient: diagnosis, order or HbA1c >= 6.5.
+
+    On a date shared by several kinds, a diagnosis wins over an order and an
+    order over an HbA1c result.
+    """
+    events = diabetes_events(vitals, labs, medications, diagnoses, concepts)
+    rank = (F.when(F.col("kind") == "t2d_dx", 0).when(F.col("kind") == "t2d_rx", 1)
+            .when((F.col("kind") == "a1c") & (F.col("value") >= a1c_threshold), 2))
+    evidence = events.where(F.col("date").isNotNull()).withColumn("rank", rank) \
+        .where(F.col("rank").isNotNull())
+    first = evidence.groupBy("EMPI").agg(F.min(F.struct("date", "rank")).alias("_f"),
+                                         F.count(F.lit(1)).alias("evidence_rows"))
+    kinds = F.array(F.lit("dx"), F.lit("rx"), F.lit("a1c"))
+    return first.select("EMPI", F.col("_f.date").alias("first_date"),
+                        F.element_at(kinds, F.col("_f.rank") + 1).alias("first_kind"),
+                        "evidence_rows")
+
+
+def case_before_baseline(cohort: DataFrame, first_evidence: DataFrame, baselines: DataFrame,
+                         label: str = "Gluc") -> DataFrame:
+    """Cohort patients whose earliest T2D evidence falls in a year before their baseline year."""
+    base = (baselines.where(F.col("label") == label)
+            .select(F.lpad("EMPI", 9, "0").alias("EMPI"), F.col("Dt_yr").alias("baseline_year")))
+    return (first_evidence.join(cohort.select("EMPI").distinct(), "EMPI", "left_semi")
+            .join(base, "EMPI", "inner")
+            .where(F.year("first_date") < F.col("baseline_year"))
+            .select("EMPI", "first_date", "first_kind", F.col("baseline_year").cast("int")))
+
+
+def cohort_attrition(subjects: DataFrame, events: DataFrame, visited: DataFrame,
+                     baselines: DataFrame, cohort_rows: DataFrame,
+                     label: str = "Gluc") -> DataFrame:
+    """Distinct roster patients left after each cohort-building step, in order.
+
+    Steps: on the roster; with any diabetes evidence event; with a
+    listed-clinic visit; with a baseline year of ``label``; with T2D
+    (carried-forward status 2) in some period.  Each step keeps the patients
+    of the previous one.  Every input is reduced to (patient, step) marks,
+    combined in one grouped aggregation and counted in one pass.
+    """
+    steps = ("roster", "any_event", "listed_visit", "baseline", "t2d")
+    marks = [subjects.select("EMPI", F.lit(0).alias("s")),
+             events.select("EMPI", F.lit(1).alias("s")),
+             visited.select("EMPI", F.lit(2).alias("s")),
+             baselines.where(F.col("label") == label)
+             .select(F.lpad("EMPI", 9, "0").alias("EMPI"), F.lit(3).alias("s")),
+             cohort_rows.where(F.col("rT2Dcase") == 2).select("EMPI", F.lit(4).alias("s"))]
+    union = marks[0]
+    for m in marks[1:]:
+        union = union.unionByName(m)
+    per = union.groupBy("EMPI").agg(*[F.max(F.col("s") == i).alias(f"m{i}") for i in range(len(steps))])
+    kept = []
+    cond = F.lit(True)
+    for i in range(len(steps)):
+        cond = cond & F.col(f"m{i}")
+        kept.append(F.count_if(cond).alias(f"k{i}"))
+    counts = per.agg(*kept)
+    rows = F.array(*[F.struct(F.lit(i + 1).alias("step"), F.lit(name).alias("name"),
+                              F.col(f"k{i}").alias("patients")) for i, name in enumerate(steps)])
+    return counts.select(F.explode(rows).alias("r")).select("r.step", "r.name", "r.patients")
+
+
 def review_sample(cohort_rows: DataFrame, chart_reviews: DataFrame, m: int = 25,
                   seed: int = 20240101) -> DataFrame:
     """A reproducible stratified sample of unreviewed patients for chart review.
@@ -568,3 +633,39 @@ SELECT onset.EMPI, CAST(b.baseline_year AS INTEGER) AS baseline_year,
        ELSE 'incident' END AS status
 FROM onset LEFT JOIN b ON onset.EMPI = b.EMPI
 """
+
+_GLUC_BASELINE_CTE = """
+v AS (SELECT lpad(CAST(EMPI AS VARCHAR), 9, '0') AS EMPI, Dt_yr, Dt_diff FROM variable_values
+      WHERE split_part(regexp_replace(path, '^.*/', ''), '_', 1) = 'Gluc' AND Dt_yr >= 2000
+        AND ResultVal IS NOT NULL AND Dt_diff IS NOT NULL),
+m AS (SELECT EMPI, min(abs(Dt_diff)) AS md FROM v GROUP BY EMPI),
+b AS (SELECT v.EMPI, min(v.Dt_yr) AS baseline_year FROM v JOIN m ON v.EMPI = m.EMPI
+      WHERE abs(v.Dt_diff) = m.md GROUP BY v.EMPI)"""
+
+CASE_BEFORE_BASELINE_SQL = f"""
+WITH {_d.TERMS_CTE}, {_EVENTS_CTE}, {_GLUC_BASELINE_CTE},
+e AS (SELECT EMPI, d, CASE WHEN kind = 't2d_dx' THEN 0 WHEN kind = 't2d_rx' THEN 1
+                          WHEN kind = 'a1c' AND v >= 6.5 THEN 2 END AS r FROM ev WHERE d IS NOT NULL),
+e2 AS (SELECT * FROM e WHERE r IS NOT NULL),
+f AS (SELECT EMPI, min(d) AS first_date FROM e2 GROUP BY EMPI),
+fk AS (SELECT f.EMPI, f.first_date, min(e2.r) AS r FROM f JOIN e2 ON f.EMPI = e2.EMPI AND e2.d = f.first_date
+       GROUP BY f.EMPI, f.first_date)
+SELECT fk.EMPI, fk.first_date, CASE fk.r WHEN 0 THEN 'dx' WHEN 1 THEN 'rx' ELSE 'a1c' END AS first_kind,
+  CAST(b.baseline_year AS INTEGER) AS baseline_year
+FROM fk JOIN b ON fk.EMPI = b.EMPI
+WHERE fk.EMPI IN (SELECT EMPI FROM subjects) AND year(fk.first_date) < b.baseline_year
+"""
+
+COHORT_ATTRITION_SQL = f"""
+WITH {_d.TERMS_CTE}, {_EVENTS_CTE}, {_FEATURES_CTE}, {_CLASSIFIED_CTE}, {_COHORT_CTE}, {_GLUC_BASELINE_CTE},
+r AS (SELECT DISTINCT EMPI FROM subjects),
+s2 AS (SELECT EMPI FROM r WHERE EMPI IN (SELECT EMPI FROM ev)),
+s3 AS (SELECT EMPI FROM s2 WHERE EMPI IN (SELECT EMPI FROM encounters WHERE {_d.exact('Clinic_Name', 'listed_clinics')})),
+s4 AS (SELECT EMPI FROM s3 WHERE EMPI IN (SELECT EMPI FROM b)),
+s5 AS (SELECT EMPI FROM s4 WHERE EMPI IN (SELECT EMPI FROM cohort WHERE rT2Dcase = 2))
+SELECT 1 AS step, 'roster' AS name, count(*) AS patients FROM r
+UNION ALL SELECT 2, 'any_event', count(*) FROM s2
+UNION ALL SELECT 3, 'listed_visit', count(*) FROM s3
+UNION ALL SELECT 4, 'baseline', count(*) FROM s4
+UNION ALL SELECT 5, 't2d', count(*) FROM s5
+"""

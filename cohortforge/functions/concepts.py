@@ -180,3 +180,40 @@ def any_concept_filter(concepts: list[Concept]) -> Column:
     ``IN`` predicate and skip row groups that cannot match.
     """
     return reduce(lambda a, b: a | b, [c.filter() for c in concepts])
+
+
+def select_matched(df: DataFrame, concepts: list[Concept] | Concept, tag: str,
+                   logic: str = "AND", date_column: str | None = None,
+                   start: str | None = None, end: str | None = None,
+                   whole_end_day: bool = True, columns: list[str] | None = None) -> DataFrame:
+    """The shared matcher: rows matching a specification, optionally in a date window.
+
+    ``date_column`` is parsed by the date rule into a timestamp.  ``start``
+    and ``end`` ('yyyy-MM-dd' or 'yyyy-MM-dd HH:mm:ss') bound it inclusively;
+    with ``whole_end_day`` a date-only end covers that whole day, otherwise
+    it stops at midnight starting the day, as the original matcher did.
+    Rows with an unreadable date fall outside any window.  ``columns``
+    selects and orders the output columns; the tag column ``tag`` = 1 is
+    appended last.
+    """
+    from cohortforge.functions.rules import parse_event_date
+
+    if isinstance(concepts, Concept):
+        concepts = [concepts]
+    out = df.where(spec_predicate(df, concepts, logic))
+    if date_column is not None:
+        require_columns(df, [date_column], "feed")
+        out = out.withColumn(date_column, parse_event_date(date_column))
+        d = F.col(date_column)
+        if start is not None:
+            out = out.where(d >= F.lit(start).cast("timestamp_ntz"))
+        if end is not None:
+            hi = F.lit(end).cast("timestamp_ntz")
+            if whole_end_day and len(end.strip()) == 10:
+                out = out.where(d < F.date_add(F.to_date(F.lit(end)), 1).cast("timestamp_ntz"))
+            else:
+                out = out.where(d <= hi)
+    if columns:
+        require_columns(out, columns, "feed")
+        out = out.select(*columns)
+    return out.withColumn(tag, F.lit(1))

@@ -75,3 +75,20 @@ def test_tag_concepts_overlap(spark):
     got = [tuple(r) for r in tag_concepts(df, [statin, lipid], "any").select("statin", "lipid", "any")
            .collect()]
     assert got == [(True, True, True), (False, True, True), (False, False, False)]
+
+
+def test_select_matched_window_columns_and_tag(spark):
+    from cohortforge.functions.concepts import select_matched
+    bmi = Concept("bmi", "Phy", "Concept_Name", "exact", ("BMI",))
+    df = spark.createDataFrame([("1", "BMI", "12/31/2018 08:00", "22"), ("2", "BMI", "12/31/2018", "23"),
+                                ("3", "BMI", "1/1/2018", "24"), ("4", "BMI", "12/31/2017 23:59", "25"),
+                                ("5", "BMI", "see note", "26"), ("6", "Pulse", "6/1/2018", "70")],
+                               "EMPI string, Concept_Name string, Date string, Result string")
+    whole = select_matched(df, bmi, "BMI_Phy", date_column="Date", start="2018-01-01",
+                           end="2018-12-31", columns=["EMPI", "Date", "Result"])
+    assert whole.columns == ["EMPI", "Date", "Result", "BMI_Phy"]
+    assert sorted(r.EMPI for r in whole.collect()) == ["1", "2", "3"]
+    midnight = select_matched(df, bmi, "BMI_Phy", date_column="Date", start="2018-01-01",
+                              end="2018-12-31", whole_end_day=False)
+    assert sorted(r.EMPI for r in midnight.collect()) == ["2", "3"]
+    assert select_matched(df, bmi, "t").count() == 5

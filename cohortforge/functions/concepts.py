@@ -18,7 +18,7 @@ to the driver; patient id lists are never concepts and are joined instead.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import lru_cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,7 +71,11 @@ class Concept:
         """
         if column is None:
             column = self.column
-        c = F.col(column) if isinstance(column, str) else column
+        if isinstance(column, str):
+            return _named_filter(self, column)
+        return self._build_filter(column)
+
+    def _build_filter(self, c: Column) -> Column:
         if not self.terms:
             return F.lit(False)
         present = c.isNotNull() & (c != "")
@@ -84,6 +88,12 @@ class Concept:
         return F.coalesce(self.filter(column), F.lit(False))
 
 
+@lru_cache(maxsize=1024)
+def _named_filter(concept: Concept, column: str) -> Column:
+    """A concept's filter on a named column, built once (see ``rules._by_name``)."""
+    return concept._build_filter(F.col(column))
+
+
 class ConceptCatalog:
     """All concepts of a term table, keyed by name."""
 

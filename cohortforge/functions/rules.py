@@ -8,6 +8,8 @@ anything that does not fit a rule becomes NULL.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,27 +31,44 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def parse_number(col: Column | str) -> Column:
+def _by_name(build):
+    """Memoize a rule per column name.
+
+    Building a rule calls into the JVM once per function; jobs apply the same
+    rule to the same column many times, so a named column's expression is
+    built once and reused (expressions are immutable and unresolved until used).
+    """
+    cached = lru_cache(maxsize=512)(lambda name: build(F.col(name)))
+
+    def rule(col: Column | str) -> Column:
+        return cached(col) if isinstance(col, str) else build(col)
+    rule.__doc__ = build.__doc__
+    rule.__name__ = build.__name__
+    return rule
+
+
+@_by_name
+def parse_number(c: Column) -> Column:
     """Text to double by the number rule; NULL when the text is not a number."""
-    c = _c(col)
     return F.when(c.rlike(NUMBER_PATTERN), c.try_cast("double"))
 
 
-def clean_result(col: Column | str) -> Column:
+@_by_name
+def clean_result(c: Column) -> Column:
     """HbA1c-style cleaning: delete every '%' and ASCII letter, then the number rule.
 
     '6.9%' gives 6.9 and '7.1 H' gives 7.1; '<4.0' and 'Test not performed' give NULL.
     """
-    return parse_number(F.regexp_replace(_c(col), "[%a-zA-Z]", ""))
+    return parse_number(F.regexp_replace(c, "[%a-zA-Z]", ""))
 
 
-def parse_event_date(col: Column | str) -> Column:
+@_by_name
+def parse_event_date(c: Column) -> Column:
     """Text to a zone-less timestamp by the date rule (midnight when no time).
 
     Impossible calendar values (month 13, 30 February, minute 75, second 60)
     give NULL, as does any text outside the accepted layouts.
     """
-    c = _c(col)
     parts = F.split(c, "[/ :-]")
     iso = F.substring(c, 5, 1) == F.lit("-")
     year = F.when(iso, F.get(parts, 0)).otherwise(F.get(parts, 2)).try_cast("int")

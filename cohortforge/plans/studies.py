@@ -88,18 +88,35 @@ def bmi_stats_long(vitals: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- rosters
 
+def _per_patient(*parts: DataFrame) -> DataFrame:
+    """Combine sources that hold at most one row per patient into one row per patient.
+
+    Each part contributes its own columns; a union and one grouped ``max``
+    (one shuffle, already partitioned by patient afterwards) replaces a chain
+    of full outer joins, each of which would shuffle the previous join's output.
+    """
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part, allowMissingColumns=True)
+    cols = [c for c in union.columns if c != "EMPI"]
+    return union.groupBy("EMPI").agg(*[F.max(c).alias(c) for c in cols])
+
+
 def demographic_roster(subjects: DataFrame, contacts: DataFrame, demographics: DataFrame) -> DataFrame:
     """Study roster: subject ids, record numbers, insurance and demographics.
 
     Full outer combination on EMPI, so a patient found in any source appears;
-    a patient with two subjects rows appears twice.
+    a patient with two subjects rows appears twice.  Contacts and
+    demographics hold one row per patient and are combined first.
     """
     b = blank_to_null
     s = subjects.select("EMPI", b("Subject_Id").alias("Subject_Id"), b("MGH_MRN").alias("MGH_MRN"))
-    c = contacts.select("EMPI", *[b(x).alias(x) for x in ("Insurance_1", "Insurance_2", "Insurance_3")])
+    insurance = ("Insurance_1", "Insurance_2", "Insurance_3")
+    c = contacts.select("EMPI", *[b(x).alias(x) for x in insurance])
     dem_cols = [x for x in demographics.columns if x not in ("EMPI", "Age")]
     d = demographics.select("EMPI", *[b(x).alias(x) for x in dem_cols])
-    return s.join(c, "EMPI", "full").join(d, "EMPI", "full")
+    return (s.join(_per_patient(c, d), "EMPI", "full")
+            .select("EMPI", "Subject_Id", "MGH_MRN", *insurance, *dem_cols))
 
 
 ADDRESS_COLUMNS = ("Address1", "Address2", "City", "State", "Zip", "Country")
@@ -116,10 +133,9 @@ def contact_last_visit(subjects: DataFrame, contacts: DataFrame, encounters: Dat
     visits = encounters
     if clinics is not None:
         visits = visits.where(clinics.filter("Clinic_Name"))
-    last = visits.groupBy("EMPI").agg(F.max(parse_event_date("Admit_Date")).alias("last_visit_date"))
-    s = subjects.select("EMPI")
+    last = visits.select("EMPI", parse_event_date("Admit_Date").alias("last_visit_date"))
     c = contacts.select("EMPI", *[blank_to_null(x).alias(x) for x in ADDRESS_COLUMNS])
-    return (s.join(c, "EMPI", "full").join(last, "EMPI", "full")
+    return (subjects.select("EMPI").join(_per_patient(c, last), "EMPI", "full")
             .select("EMPI", *ADDRESS_COLUMNS, "last_visit_date"))
 
 

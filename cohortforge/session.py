@@ -61,3 +61,21 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint folder for one run of a job."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def sizing(input_bytes: int, cores: int, target_partition_bytes: int = 128 * 1024 * 1024) -> dict:
+    """Shuffle and split settings for an input of ``input_bytes`` on ``cores`` task slots.
+
+    Scan splits of ``target_partition_bytes`` (128 MB) and as many shuffle
+    partitions as the input has splits, at least two waves of tasks, so a
+    partition fits comfortably in executor memory.  Adaptive execution then
+    coalesces small partitions and splits skewed ones at run time.
+    """
+    splits = max(1, -(-input_bytes // target_partition_bytes))
+    partitions = max(2 * cores, splits)
+    return {
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    }

@@ -20,7 +20,10 @@ from __future__ import annotations
 
 import math
 
+from multiprocessing.pool import ThreadPool
+
 import numpy as np
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -30,6 +33,17 @@ from pyspark.sql import functions as F
 
 KMEANS_SEEDS = tuple(range(1, 11))
 KMEANS_REFINE_STEPS = 50
+# Independent fits (seeds, folds, measures) run as concurrent Spark jobs.
+PARALLEL_FITS = 4
+
+
+def _parallel(fn, items):
+    """Run independent fits as concurrent Spark jobs from a small thread pool."""
+    items = list(items)
+    if len(items) <= 1:
+        return [fn(x) for x in items]
+    with ThreadPool(min(PARALLEL_FITS, len(items))) as pool:
+        return pool.map(inheritable_thread_target(fn), items)
 
 
 # ---------------------------------------------------------------- k-means of BMI trajectories
@@ -57,14 +71,12 @@ def kmeans_groups(points: DataFrame, x: str, y: str, k: int = 3, seeds=KMEANS_SE
     # patient) points in memory; a lost block is recomputed from its lineage.
     points = points.persist()
     vec = VectorAssembler(inputCols=[x, y], outputCol="_features").transform(points).persist()
-    best = None
-    for seed in seeds:
+
+    def fit(seed):
         model = KMeans(k=k, seed=seed, maxIter=40, tol=0.0, initMode="k-means||",
                        featuresCol="_features").fit(vec)
-        cost = model.summary.trainingCost
-        if best is None or cost < best[0]:
-            best = (cost, [tuple(float(v) for v in c) for c in model.clusterCenters()])
-    centres = best[1]
+        return model.summary.trainingCost, [tuple(float(v) for v in c) for c in model.clusterCenters()]
+    centres = min(_parallel(fit, seeds), key=lambda r: r[0])[1]
     # Lloyd steps until no patient changes group: centres become exact member means.
     for _ in range(KMEANS_REFINE_STEPS):
         assigned = points.withColumn("grp", _nearest(centres, x, y))
@@ -152,18 +164,19 @@ def t2d_status_classifier(cohort_rows: DataFrame, chart_reviews: DataFrame,
         share = 0.0 if share is None else float(share)
         scored = data.select("EMPI", F.lit(share).alias("p_t2d"))
     else:
-        full = lr.fit(labelled)
-        if model_path:
-            full.write().overwrite().save(model_path)
-        parts = [p_of(full.transform(data.where(F.col("label").isNull())))]
-        for fold in range(FOLDS):
+        def fit(fold):
+            if fold is None:
+                full = lr.fit(labelled)
+                if model_path:
+                    full.write().overwrite().save(model_path)
+                return p_of(full.transform(data.where(F.col("label").isNull())))
             train = labelled.where(F.col("fold") != fold)
             test = labelled.where(F.col("fold") == fold)
             if train.select("label").distinct().count() < 2:
                 share = train.agg(F.avg("label")).first()[0] or 0.0
-                parts.append(test.select("EMPI", F.lit(float(share)).alias("p_t2d")))
-            else:
-                parts.append(p_of(lr.fit(train).transform(test)))
+                return test.select("EMPI", F.lit(float(share)).alias("p_t2d"))
+            return p_of(lr.fit(train).transform(test))
+        parts = _parallel(fit, [None, *range(FOLDS)])
         scored = parts[0]
         for part in parts[1:]:
             scored = scored.unionByName(part)
@@ -291,9 +304,10 @@ def fit_trajectory_classes(points: DataFrame, k: int = GBTM_CLASSES,
 def trajectory_latent_classes(points_by_measure: dict[str, DataFrame],
                               k: int = GBTM_CLASSES) -> DataFrame:
     """Latent trajectory class and its posterior probability per patient and measure."""
+    fits = _parallel(lambda item: (item[0], *fit_trajectory_classes(item[1], k)),
+                     list(points_by_measure.items()))
     out = None
-    for measure, points in points_by_measure.items():
-        post, params = fit_trajectory_classes(points, k)
+    for measure, post, params in fits:
         ws = [F.col(f"w{j}") for j in range(len(params))]
         best = F.greatest(*ws) if len(ws) > 1 else ws[0]
         cls = F.lit(None).cast("int")

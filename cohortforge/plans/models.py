@@ -28,7 +28,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 KMEANS_SEEDS = tuple(range(1, 11))
@@ -42,8 +42,10 @@ def _parallel(fn, items):
     items = list(items)
     if len(items) <= 1:
         return [fn(x) for x in items]
+    session = SparkSession.getActiveSession()
+    target = inheritable_thread_target(session)(fn) if session is not None else fn
     with ThreadPool(min(PARALLEL_FITS, len(items))) as pool:
-        return pool.map(inheritable_thread_target(fn), items)
+        return pool.map(target, items)
 
 
 # ---------------------------------------------------------------- k-means of BMI trajectories

@@ -187,25 +187,75 @@ def egfr_stream(vitals: DataFrame, labs: DataFrame, demographics: DataFrame,
                          .otherwise(calc).alias("eGFR"))
 
 
+_DAY_MICROS = 86_400_000_000
+ALERT_OUTPUT = "EMPI string, first_low timestamp_ntz, alert_date timestamp_ntz, low_readings long"
+ALERT_STATE = "dates array<long>, low_readings long"
+
+
+def _alert_update(key, batches, state):
+    """Per-patient alert state: low-reading times (epoch microseconds) that can still matter.
+
+    The first low reading f is the minimum; the alert is the earliest low
+    reading at least 30 days after f.  A new reading can only move both
+    earlier, so readings after the current alert can never become the alert
+    and are dropped: the state holds the readings of at most 30 days after f,
+    plus the alert, however long the patient's history.
+    """
+    import numpy as np
+    import pandas as pd
+
+    if state.exists:
+        dates, count = state.get
+        kept = set(dates)
+    else:
+        kept, count = set(), 0
+    span = ALERT_SPAN_DAYS * _DAY_MICROS
+
+    def prune(values):
+        if not values:
+            return values, None, None
+        first = min(values)
+        later = [d for d in values if d - first >= span]
+        alert = min(later) if later else None
+        if alert is not None:
+            values = {d for d in values if d <= alert}
+        return values, first, alert
+
+    for pdf in batches:
+        count += len(pdf)
+        stamps = pdf["Date"].dropna()
+        if len(stamps):
+            kept.update(int(x) for x in stamps.values.astype("datetime64[us]").astype(np.int64))
+            kept, _, _ = prune(kept)
+    kept, first, alert = prune(kept)
+    state.update((sorted(kept), int(count)))
+    if alert is not None:
+        def ts(micros):
+            return pd.Timestamp(np.datetime64(micros, "us"))
+        yield pd.DataFrame({"EMPI": [key[0]], "first_low": [ts(first)], "alert_date": [ts(alert)],
+                            "low_readings": [int(count)]})
+
+
 def start_ckd_alerts(readings: DataFrame, table: KeyedTable, checkpoint: str,
                      available_now: bool = False) -> StreamingQuery:
     """Alert once eGFR below 60 has persisted 30 whole days.
 
-    State per patient: the distinct dates of low readings and their count.
-    The alert is the earliest low reading at least 30 days after the first,
-    recomputed whenever a reading arrives, so a late reading moves both dates.
+    A custom stateful operator per patient (``applyInPandasWithState``): the
+    state is the low readings that can still become the alert (see
+    ``_alert_update``) and the count of low readings.  The alert is recomputed
+    whenever readings arrive, so a late reading moves both dates; rows of one
+    patient reach the operator in Arrow batches, so even a patient with a
+    large share of the readings is processed in bounded memory.
     """
-    low = readings.where(F.col("eGFR") < EGFR_ALERT_THRESHOLD)
-    per = (low.groupBy("EMPI")
-           .agg(F.collect_set("Date").alias("_dates"), F.count(F.lit(1)).alias("low_readings")))
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    low = readings.where(F.col("eGFR") < EGFR_ALERT_THRESHOLD).select("EMPI", "Date")
+    alerts = low.groupBy("EMPI").applyInPandasWithState(
+        _alert_update, ALERT_OUTPUT, ALERT_STATE, "update", GroupStateTimeout.NoTimeout)
 
     def shape(b):
-        first = F.array_min("_dates")
-        later = F.filter("_dates", lambda d: F.timestamp_diff("DAY", first, d) >= ALERT_SPAN_DAYS)
-        return (b.select("EMPI", first.alias("first_low"), F.array_min(later).alias("alert_date"),
-                         "low_readings")
-                .where(F.col("alert_date").isNotNull()))
-    return _start(per, _keyed_upsert(table, shape), checkpoint, "update", available_now)
+        return b
+    return _start(alerts, _keyed_upsert(table, shape), checkpoint, "update", available_now)
 
 
 # ---------------------------------------------------------------- late-row monitor

@@ -88,3 +88,28 @@ def test_late_row_monitor_watermarks(spark, scratch_dir):
     got = {r.src_file: (r.rows, r.undated, r.late, r.watermark) for r in table.current().collect()}
     assert got["f1"] == (2, 1, 0, None)
     assert got["f2"] == (3, 0, 1, dt.datetime(2018, 5, 2))
+
+
+class _State:
+    def __init__(self):
+        self.exists, self.get = False, None
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+
+def test_alert_state_keeps_only_readings_that_can_matter():
+    import pandas as pd
+
+    state = _State()
+    # Ten years of weekly low readings for one invented patient.
+    days = pd.date_range("2010-01-01", "2019-12-31", freq="7D")
+    out = list(streams._alert_update(("1",), iter([pd.DataFrame({"EMPI": "1", "Date": days})]), state))
+    assert out[0].alert_date[0] == pd.Timestamp("2010-02-05")
+    assert len(state.get[0]) <= 6 and state.get[1] == len(days)
+    # A late, older reading moves both dates earlier.
+    late = pd.DataFrame({"EMPI": ["1"], "Date": [pd.Timestamp("2009-12-20")]})
+    out = list(streams._alert_update(("1",), iter([late]), state))
+    assert (out[0].first_low[0], out[0].alert_date[0]) == (pd.Timestamp("2009-12-20"),
+                                                           pd.Timestamp("2010-01-22"))
+    assert out[0].low_readings[0] == len(days) + 1

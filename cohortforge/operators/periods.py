@@ -43,3 +43,11 @@ def carry_forward_max(panel: DataFrame, value: str, out: str, first: int = 1, la
     in_range = F.col(period).between(first, last)
     running = F.max(F.when(in_range, F.col(value))).over(w)
     return panel.withColumn(out, F.when(in_range, running))
+
+
+def unpivot_periods(wide: DataFrame, prefix: str = "Period_", key: str = "EMPI",
+                    value: str = "value", period: str = "period") -> DataFrame:
+    """Wide per-period columns (``Period_<n>``) to (key, period, value) rows, NULLs kept."""
+    cols = [c for c in wide.columns if c.startswith(prefix)]
+    long = wide.unpivot([key], cols, "_name", value)
+    return long.select(key, F.regexp_extract("_name", r"(\d+)", 1).cast("int").alias(period), value)

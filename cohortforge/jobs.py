@@ -1,7 +1,9 @@
 """Entry functions: each takes (spark, tables_folder) and returns the job's DataFrame.
 
 ``tables_folder`` holds one Parquet table per feed (see ``sources.tables``).
-The functions only plan; nothing runs until the caller acts on the result.
+The functions only plan, except where a job's purpose is to write (the
+renal match table, the incremental store, the fitted classifier); nothing is
+collected to the driver.
 """
 
 from __future__ import annotations
@@ -9,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortforge.functions import duck_rules as _d
 from cohortforge.functions.concepts import concept_term_table as _term_table
 from cohortforge.functions.concepts import match_concept
-from cohortforge.functions import duck_rules as _d
 from cohortforge.functions.concepts import tag_concepts as _tag
-from cohortforge.plans import audits, incremental, models, phenotypes, staging, studies, t2d
 from cohortforge.functions.rules import period_from_year
+from cohortforge.plans import audits, incremental, models, phenotypes, staging, studies, t2d
 from cohortforge.session import run_dir, shared_dir
 from cohortforge.sources.sinks import replace_table
 from cohortforge.sources.tables import Tables

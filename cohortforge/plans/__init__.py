@@ -1,0 +1 @@
+"""The study jobs: DataFrames in, DataFrames out."""

@@ -1,0 +1 @@
+"""Reading extracts and tables, and writing study outputs."""

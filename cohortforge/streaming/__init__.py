@@ -1,0 +1 @@
+"""Structured Streaming versions of the incremental feed jobs."""

@@ -1,7 +1,6 @@
 """Concept matching: exact and pattern methods, logic, term cleaning and validation."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from cohortforge.functions.concepts import (Concept, ConceptCatalog, concept_term_table,
                                             match_concept, spec_predicate, tag_concepts)

@@ -1,7 +1,6 @@
 """Type 2 diabetes status rules on hand-worked cases (one patient, one period each)."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from cohortforge.operators.periods import carry_forward_max, densify
 from cohortforge.plans import t2d

@@ -1,6 +1,7 @@
 """Command line: run a study job and write its outputs.
 
-    spark-submit -m cohortforge.cli t2d-cohort --tables /data/extract --out /results/t2d
+    python -m cohortforge.cli t2d-cohort --tables /data/extract --out /results/t2d
+    spark-submit --py-files cohortforge.zip cohortforge/cli.py t2d-cohort --tables ... --out ...
 
 Every command reads the tables of one extract folder (one Parquet table per
 feed); ``--table NAME=PATH`` points any table somewhere else (for example the

@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 KMEANS_SEEDS = tuple(range(1, 11))
 KMEANS_REFINE_STEPS = 50
 # Independent fits (seeds, folds, measures) run as concurrent Spark jobs.
-PARALLEL_FITS = 4
+PARALLEL_FITS = 6
 
 
 def _parallel(fn, items):
@@ -48,6 +48,21 @@ def _parallel(fn, items):
         return pool.map(target, items)
 
 
+# Patients per partition of the per-patient statistics the EM passes over.
+PATIENTS_PER_PARTITION = 100_000
+
+
+def _sized(stats: DataFrame) -> DataFrame:
+    """Persist per-patient statistics in partitions sized to the patient count.
+
+    Every EM iteration is a pass over this table, so a few well-filled
+    partitions beat many small tasks; a million patients still spread over ten.
+    """
+    patients = stats.count()
+    parts = max(1, -(-patients // PATIENTS_PER_PARTITION))
+    return stats.repartition(parts).persist()
+
+
 # ---------------------------------------------------------------- k-means of BMI trajectories
 
 
@@ -71,7 +86,7 @@ def kmeans_groups(points: DataFrame, x: str, y: str, k: int = 3, seeds=KMEANS_SE
                              F.lit(None).cast("double").alias("c_y"))
     # Iterative fits reread their input many times: keep the (small, one row per
     # patient) points in memory; a lost block is recomputed from its lineage.
-    points = points.persist()
+    points = _sized(points)
     vec = VectorAssembler(inputCols=[x, y], outputCol="_features").transform(points).persist()
 
     def fit(seed):
@@ -151,7 +166,7 @@ def t2d_status_classifier(cohort_rows: DataFrame, chart_reviews: DataFrame,
     data = (features.join(labels, "EMPI", "left")
             .withColumn("fold", F.pmod(F.xxhash64("EMPI"), F.lit(FOLDS)).cast("int")))
     data = VectorAssembler(inputCols=list(CLASSIFIER_FEATURES), outputCol="features") \
-        .transform(data).persist()
+        .transform(_sized(data))
     labelled = data.where(F.col("label").isNotNull()).persist()
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg,
                             elasticNetParam=0.0, standardization=True, maxIter=100)
@@ -189,6 +204,8 @@ def t2d_status_classifier(cohort_rows: DataFrame, chart_reviews: DataFrame,
 # ---------------------------------------------------------------- group-based trajectory model
 
 GBTM_CLASSES = 3
+# Class counts compared by BIC when the number of classes is not given.
+GBTM_CANDIDATES = (2, 3, 4)
 GBTM_ITERATIONS = 30
 GBTM_TOLERANCE = 1e-5
 _MIN_VARIANCE = 1e-6
@@ -216,49 +233,45 @@ def trajectory_statistics(points: DataFrame) -> DataFrame:
         .groupBy("EMPI").agg(*aggs)
 
 
-def _sse(beta):
-    """Sum of squared residuals of a patient under curve ``beta``, from its statistics."""
-    c = F.col
-    quad = 0
-    for i in range(3):
-        for j in range(3):
-            a, b = min(i, j), max(i, j)
-            quad = quad + F.lit(float(beta[i] * beta[j])) * c(f"s{a}{b}")
-    lin = sum(F.lit(float(beta[i])) * c(f"b{i}") for i in range(3))
-    return c("yy") - 2 * lin + quad
+def _num(x: float) -> str:
+    return repr(float(x))
 
 
-def _loglik_columns(params):
-    cols = []
-    for beta, var, weight in params:
-        ll = (F.lit(math.log(max(weight, 1e-300))) - 0.5 * F.col("n") * math.log(2 * math.pi * var)
-              - _sse(beta) / (2 * var))
-        cols.append(ll)
-    return cols
+def _sse_sql(beta) -> str:
+    """SQL: a patient's sum of squared residuals under curve ``beta``, from its statistics."""
+    quad = " + ".join(f"{_num(beta[i] * beta[j])} * s{min(i, j)}{max(i, j)}"
+                      for i in range(3) for j in range(3))
+    lin = " + ".join(f"{_num(beta[i])} * b{i}" for i in range(3))
+    return f"(yy - 2 * ({lin}) + {quad})"
 
 
 def _posteriors(stats: DataFrame, params):
-    ll = _loglik_columns(params)
-    top = F.greatest(*ll) if len(ll) > 1 else ll[0]
-    exps = [F.exp(c - top) for c in ll]
-    total = sum(exps[1:], exps[0])
-    with_ll = stats.select("*", *[e.alias(f"_e{k}") for k, e in enumerate(exps)],
-                           (top + F.log(total)).alias("_ll"), total.alias("_tot"))
-    return with_ll.select("*", *[(F.col(f"_e{k}") / F.col("_tot")).alias(f"w{k}")
-                                 for k in range(len(params))])
+    """Per-patient class log-likelihoods and posterior weights w0..w(k-1).
+
+    The expressions are written as SQL text so each iteration costs a few
+    calls to the JVM, whatever the number of classes.
+    """
+    ll = [f"({_num(math.log(max(w, 1e-300)))} - 0.5 * n * {_num(math.log(2 * math.pi * v))}"
+          f" - {_sse_sql(b)} / {_num(2 * v)})" for b, v, w in params]
+    k = len(ll)
+    step1 = stats.selectExpr("*", *[f"{e} AS _l{j}" for j, e in enumerate(ll)])
+    top = f"greatest({', '.join(f'_l{j}' for j in range(k))})" if k > 1 else "_l0"
+    step2 = step1.selectExpr("*", f"{top} AS _top")
+    total = " + ".join(f"exp(_l{j} - _top)" for j in range(k))
+    step3 = step2.selectExpr("*", f"({total}) AS _tot")
+    return step3.selectExpr("*", "_top + ln(_tot) AS _ll",
+                            *[f"exp(_l{j} - _top) / _tot AS w{j}" for j in range(k)])
 
 
 def _m_step(post: DataFrame, k: int):
-    aggs = [F.sum("_ll").alias("ll")]
+    aggs = ["sum(_ll) AS ll"]
     for j in range(k):
-        w = F.col(f"w{j}")
-        aggs += [F.sum(w).alias(f"p{j}"), F.sum(w * F.col("n")).alias(f"n{j}"),
-                 F.sum(w * F.col("yy")).alias(f"yy{j}")]
+        aggs += [f"sum(w{j}) AS p{j}", f"sum(w{j} * n) AS n{j}", f"sum(w{j} * yy) AS yy{j}"]
         for i in range(3):
-            aggs.append(F.sum(w * F.col(f"b{i}")).alias(f"b{i}_{j}"))
+            aggs.append(f"sum(w{j} * b{i}) AS b{i}_{j}")
             for m in range(i, 3):
-                aggs.append(F.sum(w * F.col(f"s{i}{m}")).alias(f"s{i}{m}_{j}"))
-    r = post.agg(*aggs).first()
+                aggs.append(f"sum(w{j} * s{i}{m}) AS s{i}{m}_{j}")
+    r = post.selectExpr(*aggs).first()
     patients = sum(r[f"p{j}"] for j in range(k))
     params = []
     for j in range(k):
@@ -275,9 +288,15 @@ def _m_step(post: DataFrame, k: int):
 
 
 def fit_trajectory_classes(points: DataFrame, k: int = GBTM_CLASSES,
-                           iterations: int = GBTM_ITERATIONS) -> tuple[DataFrame, list]:
-    """EM fit of a k-class quadratic trajectory mixture; returns posteriors and class curves."""
-    stats = trajectory_statistics(points).persist()
+                           iterations: int = GBTM_ITERATIONS,
+                           stats: DataFrame | None = None) -> tuple[DataFrame, list, float]:
+    """EM fit of a k-class quadratic trajectory mixture.
+
+    Returns the per-patient posteriors, the class curves (beta, variance,
+    weight) and the model's log-likelihood.
+    """
+    if stats is None:
+        stats = _sized(trajectory_statistics(points))
     level = F.col("b0") / F.col("n")
     cuts = stats.select(F.percentile_approx(level, [(j + 1) / k for j in range(k - 1)], 1000)
                         .alias("q")).first()["q"] if k > 1 else []
@@ -289,6 +308,7 @@ def fit_trajectory_classes(points: DataFrame, k: int = GBTM_CLASSES,
                         F.lit(0.0).alias("_ll"))
     params, _ = _m_step(init, k)
     previous = None
+    ll = float("-inf")
     for _ in range(iterations):
         params, ll = _m_step(_posteriors(stats, params), k)
         if previous is not None and abs(ll - previous) <= GBTM_TOLERANCE * max(1.0, abs(previous)):
@@ -300,23 +320,52 @@ def fit_trajectory_classes(points: DataFrame, k: int = GBTM_CLASSES,
                    + params[j][0][2] * mid * mid)
     params = [params[j] for j in order]
     post = _posteriors(stats, params)
-    return post, params
+    return post, params, float(ll)
+
+
+def _bic(ll: float, k: int, patients: int) -> float:
+    """Bayesian information criterion of a k-class model (curves, variances, weights)."""
+    free = k * 4 + (k - 1)
+    return -2.0 * ll + free * math.log(max(patients, 1))
+
+
+def _select_by_bic(fits, patients):
+    """The (k, posteriors, params, loglik) fit with the lowest BIC."""
+    return min(fits, key=lambda f: _bic(f[3], f[0], patients))
 
 
 def trajectory_latent_classes(points_by_measure: dict[str, DataFrame],
-                              k: int = GBTM_CLASSES) -> DataFrame:
-    """Latent trajectory class and its posterior probability per patient and measure."""
-    fits = _parallel(lambda item: (item[0], *fit_trajectory_classes(item[1], k)),
-                     list(points_by_measure.items()))
+                              k: int | None = None) -> DataFrame:
+    """Latent trajectory class and its posterior probability per patient and measure.
+
+    With ``k`` unset the number of classes is chosen per measure by BIC among
+    ``GBTM_CANDIDATES``; ``classes`` reports the count used.
+    """
+    prepared = {}
+    for measure, points in points_by_measure.items():
+        stats = _sized(trajectory_statistics(points))
+        patients = stats.count()
+        ks = [k] if k is not None else \
+            ([c for c in GBTM_CANDIDATES if c <= max(patients, 1)] or [1])
+        prepared[measure] = (points, stats, patients, ks)
+    # Every (measure, class count) fit is an independent sequence of small jobs.
+    jobs = [(m, c) for m, (_, _, _, ks) in prepared.items() for c in ks]
+    results = _parallel(lambda job: (job[0], job[1], *fit_trajectory_classes(
+        prepared[job[0]][0], job[1], stats=prepared[job[0]][1])), jobs)
+    fits = []
+    for measure, (_, _, patients, _) in prepared.items():
+        mine = [(c, post, params, ll) for m, c, post, params, ll in results if m == measure]
+        chosen, post, params, _ = _select_by_bic(mine, patients)
+        fits.append((measure, chosen, post, params))
     out = None
-    for measure, post, params in fits:
+    for measure, chosen, post, params in fits:
         ws = [F.col(f"w{j}") for j in range(len(params))]
         best = F.greatest(*ws) if len(ws) > 1 else ws[0]
         cls = F.lit(None).cast("int")
         for j in reversed(range(len(ws))):
             cls = F.when(ws[j] == best, F.lit(j)).otherwise(cls)
         part = post.select("EMPI", F.lit(measure).alias("measure"),
-                           F.col("n").cast("int").alias("periods"), cls.alias("trajectory_class"),
-                           best.alias("probability"))
+                           F.col("n").cast("int").alias("periods"), F.lit(chosen).alias("classes"),
+                           cls.alias("trajectory_class"), best.alias("probability"))
         out = part if out is None else out.unionByName(part)
     return out

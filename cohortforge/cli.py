@@ -25,6 +25,25 @@ from cohortforge.sources import sinks
 from cohortforge.sources.tables import Tables
 
 
+class _Writer:
+    """The sinks with the run's write mode (fail if an output exists, or overwrite)."""
+
+    def __init__(self):
+        self.mode = sinks.DEFAULT_MODE
+
+    def write_csv(self, *args, **kwargs):
+        sinks.write_csv(*args, mode=self.mode, **kwargs)
+
+    def write_term_list(self, *args, **kwargs):
+        sinks.write_term_list(*args, mode=self.mode, **kwargs)
+
+    def write_table(self, *args, **kwargs):
+        sinks.write_table(*args, mode=self.mode, **kwargs)
+
+
+_w = _Writer()
+
+
 class _Tables(Tables):
     """Tables of one folder with per-table path overrides and an optional cohort list."""
 
@@ -52,24 +71,24 @@ def _cmd_t2d(t, a):
         t2d.diabetes_events(t.vitals, t.labs, t.medications, t.diagnoses, t.concepts),
         t2d.cohort_members(t.subjects), as_written=a.as_written)
     out = t2d.t2d_longitudinal_cohort(features, as_written=a.as_written)
-    sinks.write_csv(out, a.out, header=True, sort_by=["EMPI", "period"])
+    _w.write_csv(out, a.out, header=True, sort_by=["EMPI", "period"])
 
 
 def _cmd_visit_t2d(t, a):
     visited = studies.visit_cohorts(t.encounters, t.concepts["listed_clinics"])
-    sinks.write_term_list(visited, "EMPI", a.ids_out)
+    _w.write_term_list(visited, "EMPI", a.ids_out)
     ids = t.spark.read.text(a.ids_out).select(F.col("value").alias("EMPI"))
     cohort = t2d.cohort_members(t.subjects).join(ids, "EMPI", "left_semi")
     features = t2d.t2d_period_features(
         t2d.diabetes_events(t.vitals, t.labs, t.medications, t.diagnoses, t.concepts), cohort)
-    sinks.write_csv(t2d.t2d_longitudinal_cohort(features), a.out, header=True,
+    _w.write_csv(t2d.t2d_longitudinal_cohort(features), a.out, header=True,
                     sort_by=["EMPI", "period"])
 
 
 def _cmd_phenotypes(t, a):
     build = phenotypes.phenotype_table_as_written if a.as_written else phenotypes.phenotype_table
     out = build(t.subjects, t.demographics, t.vitals, t.labs, t.medications, t.diagnoses, t.concepts)
-    sinks.write_csv(out.select(*phenotypes.PHENOTYPE_COLUMNS), a.out, header=False)
+    _w.write_csv(out.select(*phenotypes.PHENOTYPE_COLUMNS), a.out, header=False)
 
 
 def _cmd_refresh(t, a):
@@ -81,8 +100,8 @@ def _cmd_refresh(t, a):
 
 def _cmd_visit_cohorts(t, a):
     cohorts = studies.visit_cohorts(t.encounters, t.concepts["listed_clinics"])
-    sinks.write_term_list(cohorts, "EMPI", a.out_all)
-    sinks.write_term_list(cohorts.where("repeat"), "EMPI", a.out_repeat)
+    _w.write_term_list(cohorts, "EMPI", a.out_all)
+    _w.write_term_list(cohorts.where("repeat"), "EMPI", a.out_repeat)
 
 
 def _cmd_extract(t, a):
@@ -90,49 +109,49 @@ def _cmd_extract(t, a):
     c = t.concepts
     bmi = studies.measurement_extract_phy(t.subjects, t.vitals, c["bmi_phy"], end=end,
                                           end_inclusive=a.as_written)
-    sinks.write_csv(bmi, a.out_bmi, header=True)
+    _w.write_csv(bmi, a.out_bmi, header=True)
     for out, phy, lab in ((a.out_hba1c, "hba1c_phy", "hba1c_lab"),
                           (a.out_glucose, "glucose_phy", "glucose_lab")):
-        sinks.write_csv(studies.measurement_extract_combined(t.subjects, t.vitals, t.labs,
+        _w.write_csv(studies.measurement_extract_combined(t.subjects, t.vitals, t.labs,
                                                              c[phy], c[lab]), out, header=True)
 
 
 def _cmd_trajectory(t, a):
     path = sinks.dated_path(a.out, a.run_date)
-    sinks.write_csv(studies.trajectory_wide(t.vitals), path, header=True, sort_by=["EMPI"])
+    _w.write_csv(studies.trajectory_wide(t.vitals), path, header=True, sort_by=["EMPI"])
 
 
 def _cmd_variables(t, a):
     summary = studies.variable_period_summary(t.variable_values)
-    (summary.write.mode("overwrite").partitionBy("label").option("header", "true").csv(a.out_summary))
+    summary.write.mode(_w.mode).partitionBy("label").option("header", "true").csv(a.out_summary)
     base = studies.baseline_year(t.variable_values)
-    base.write.mode("overwrite").partitionBy("label").option("header", "true").csv(a.out_baseline)
+    base.write.mode(_w.mode).partitionBy("label").option("header", "true").csv(a.out_baseline)
 
 
 def _cmd_roster(t, a):
-    sinks.write_csv(studies.demographic_roster(t.subjects, t.contacts, t.demographics),
+    _w.write_csv(studies.demographic_roster(t.subjects, t.contacts, t.demographics),
                     a.out, header=True)
 
 
 def _cmd_contacts(t, a):
     clinics = t.concepts["listed_clinics"] if a.listed_only else None
-    sinks.write_csv(studies.contact_last_visit(t.subjects, t.contacts, t.encounters, clinics),
+    _w.write_csv(studies.contact_last_visit(t.subjects, t.contacts, t.encounters, clinics),
                     a.out, header=True)
 
 
 def _cmd_stage(t, a):
     staged, quarantine = staging.stage_extract_lines(t.feed_lines)
-    sinks.write_table(staged, a.out)
-    sinks.write_table(quarantine, a.quarantine)
+    _w.write_table(staged, a.out)
+    _w.write_table(quarantine, a.quarantine)
 
 
 def _cmd_typed(t, a):
-    sinks.write_table(staging.vitals_typed(t.vitals), f"{a.out}/vitals_typed")
-    sinks.write_table(staging.labs_typed(t.labs), f"{a.out}/labs_typed")
+    _w.write_table(staging.vitals_typed(t.vitals), f"{a.out}/vitals_typed")
+    _w.write_table(staging.labs_typed(t.labs), f"{a.out}/labs_typed")
 
 
 def _cmd_dedupe(t, a):
-    sinks.write_table(staging.dedupe_feed_rows(t.vitals), a.out)
+    _w.write_table(staging.dedupe_feed_rows(t.vitals), a.out)
 
 
 def _cmd_corrections(t, a):
@@ -141,9 +160,9 @@ def _cmd_corrections(t, a):
 
 
 def _cmd_terms(t, a):
-    sinks.write_term_list(staging.item_catalog(t.vitals), "item", a.items_out)
+    _w.write_term_list(staging.item_catalog(t.vitals), "item", a.items_out)
     aliases = studies.clinic_aliases(concept_term_table(t.concept_terms))
-    sinks.write_term_list(aliases, "alias", a.aliases_out)
+    _w.write_term_list(aliases, "alias", a.aliases_out)
 
 
 def _cmd_match_table(t, a):
@@ -158,7 +177,7 @@ def _cmd_classifier(t, a):
         t2d.cohort_members(t.subjects))
     scores = models.t2d_status_classifier(t2d.t2d_longitudinal_cohort(features), t.chart_reviews,
                                           model_path=a.model)
-    sinks.write_csv(scores, a.out, header=True)
+    _w.write_csv(scores, a.out, header=True)
 
 
 COMMANDS = {
@@ -192,6 +211,7 @@ def parser() -> argparse.ArgumentParser:
         s.add_argument("--table", action="append", default=[], metavar="NAME=PATH",
                        help="read table NAME from PATH instead")
         s.add_argument("--cohort", help="text file of patient ids, one per line")
+        s.add_argument("--overwrite", action="store_true", help="replace outputs that exist")
         for opt in required:
             s.add_argument(f"--{opt}", required=True)
         for flag in flags:
@@ -207,6 +227,7 @@ def parser() -> argparse.ArgumentParser:
 
 def main(argv=None, spark: SparkSession | None = None) -> None:
     args = parser().parse_args(argv)
+    _w.mode = "overwrite" if args.overwrite else sinks.DEFAULT_MODE
     spark = spark or build_session(app_name=f"cohortforge {args.command}")
     overrides = dict(item.split("=", 1) for item in args.table)
     tables = _Tables(spark, args.tables, overrides, args.cohort)

@@ -125,8 +125,15 @@ def t2d_evidence_stream(vitals: DataFrame, labs: DataFrame, medications: DataFra
 
 
 def start_first_t2d_evidence(evidence: DataFrame, table: KeyedTable, checkpoint: str,
-                             available_now: bool = False) -> StreamingQuery:
-    """Earliest T2D evidence per patient; an older late row moves it back."""
+                             available_now: bool = False,
+                             changes_path: str | None = None) -> StreamingQuery:
+    """Earliest T2D evidence per patient; an older late row moves it back.
+
+    With ``changes_path`` every micro-batch also writes, as slice
+    ``batch_id=N``, the patients whose first evidence date or kind changed
+    (new patients included), compared with the table as it stood before that
+    batch, so a replayed batch writes the same changes.
+    """
     first = (evidence.groupBy("EMPI")
              .agg(F.min(F.struct("date", "rank")).alias("_first"),
                   F.count(F.lit(1)).alias("evidence_rows")))
@@ -136,7 +143,21 @@ def start_first_t2d_evidence(evidence: DataFrame, table: KeyedTable, checkpoint:
         return b.select("EMPI", F.col("_first.date").alias("first_date"),
                         F.element_at(kinds, F.col("_first.rank") + 1).alias("first_kind"),
                         "evidence_rows")
-    return _start(first, _keyed_upsert(table, shape), checkpoint, "update", available_now)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = shape(batch)
+        if changes_path:
+            changed = rows
+            if table.exists():
+                before = table.current(before=batch_id).select(
+                    "EMPI", F.col("first_date").alias("_d"), F.col("first_kind").alias("_k"))
+                changed = (rows.join(before, "EMPI", "left")
+                           .where(~F.col("first_date").eqNullSafe(F.col("_d"))
+                                  | ~F.col("first_kind").eqNullSafe(F.col("_k")))
+                           .drop("_d", "_k"))
+            changed.write.mode("overwrite").parquet(f"{changes_path}/batch_id={batch_id}")
+        table.upsert(rows, version=batch_id)
+    return _start(first, handle, checkpoint, "update", available_now)
 
 
 # ---------------------------------------------------------------- current lab results

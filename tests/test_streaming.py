@@ -113,3 +113,25 @@ def test_alert_state_keeps_only_readings_that_can_matter():
     assert (out[0].first_low[0], out[0].alert_date[0]) == (pd.Timestamp("2009-12-20"),
                                                            pd.Timestamp("2010-01-22"))
     assert out[0].low_readings[0] == len(days) + 1
+
+
+def test_first_evidence_changes_are_logged_once(spark, scratch_dir):
+    schema = "EMPI string, date timestamp_ntz, rank int"
+    land, ck = os.path.join(scratch_dir, "land"), os.path.join(scratch_dir, "ck")
+    changes = os.path.join(scratch_dir, "changes")
+    table = KeyedTable(spark, os.path.join(scratch_dir, "out"), ["EMPI"])
+    deliveries = [[("1", dt.datetime(2015, 5, 1), 1)],
+                  [("1", dt.datetime(2016, 1, 1), 0)],
+                  [("1", dt.datetime(2014, 3, 1), 2), ("2", dt.datetime(2019, 1, 1), 0)]]
+    for i, rows in enumerate(deliveries):
+        _land(spark, rows, schema, land, i)
+        streams.run_until_done(streams.start_first_t2d_evidence(
+            streams.read_landing(spark, land, schema), table, ck, available_now=True,
+            changes_path=changes))
+    log = sorted((r.batch_id, r.EMPI, r.first_date, r.first_kind)
+                 for r in spark.read.parquet(changes).collect())
+    assert log == [(0, "1", dt.datetime(2015, 5, 1), "rx"),
+                   (2, "1", dt.datetime(2014, 3, 1), "a1c"),
+                   (2, "2", dt.datetime(2019, 1, 1), "dx")]
+    final = {r.EMPI: (r.first_kind, r.evidence_rows) for r in table.current().collect()}
+    assert final == {"1": ("a1c", 3), "2": ("dx", 1)}

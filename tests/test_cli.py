@@ -41,3 +41,39 @@ def test_visit_cohort_chain_writes_ids_then_uses_them(spark, scratch_dir):
     assert {r.value for r in spark.read.text(ids).collect()} >= {r.EMPI for r in back.collect()}
     assert sorted(rows_of_spark(expected.select("EMPI").distinct())) == \
         sorted(rows_of_spark(back.select("EMPI").distinct()))
+
+
+def _out(scratch, name):
+    return os.path.join(scratch, name)
+
+
+def test_every_command_writes_its_outputs(spark, scratch_dir):
+    folder = data_dir("sf0.001")
+    def o(name):
+        return _out(scratch_dir, name)
+    runs = [
+        (["measurement-extract", "--out-bmi", o("bmi"), "--out-hba1c", o("a1c"),
+          "--out-glucose", o("glu")], ["bmi", "a1c", "glu"]),
+        (["trajectory-wide", "--out", o("traj"), "--run-date", "2027-01-10"], ["traj_2027-01-10.csv"]),
+        (["variable-summaries", "--out-summary", o("vsum"), "--out-baseline", o("vbase")],
+         ["vsum", "vbase"]),
+        (["demographic-roster", "--out", o("roster")], ["roster"]),
+        (["contact-last-visit", "--out", o("contacts"), "--listed-only"], ["contacts"]),
+        (["visit-cohorts", "--out-all", o("ids1"), "--out-repeat", o("ids2")], ["ids1", "ids2"]),
+        (["stage-extract", "--out", o("staged"), "--quarantine", o("quar")], ["staged", "quar"]),
+        (["typed-feeds", "--out", o("typed")], ["typed/vitals_typed", "typed/labs_typed"]),
+        (["dedupe-vitals", "--out", o("dedupe")], ["dedupe"]),
+        (["lab-corrections", "--store", o("labs_current"), "--version", "1"], ["labs_current"]),
+        (["term-files", "--items-out", o("items"), "--aliases-out", o("aliases")], ["items", "aliases"]),
+        (["renal-match-table", "--name", "renal_rows_cli", "--path", o("renal")], ["renal"]),
+    ]
+    for args, outputs in runs:
+        cli.main([args[0], "--tables", folder, *args[1:]], spark=spark)
+        for name in outputs:
+            assert os.path.isdir(o(name)), (args[0], name)
+    assert spark.table("renal_rows_cli").count() >= 0
+    # Existing outputs are refused unless --overwrite is given.
+    import pytest
+    with pytest.raises(Exception):
+        cli.main(["demographic-roster", "--tables", folder, "--out", o("roster")], spark=spark)
+    cli.main(["demographic-roster", "--tables", folder, "--out", o("roster"), "--overwrite"], spark=spark)

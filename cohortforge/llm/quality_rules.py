@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortforge.llm.text_measures import with_measures
+from cohortforge.llm.text_measures import where_measured, with_measures
 
 # Rule name -> condition under which a document fails.  A rule's bit is its place in
 # this list: append new rules, never reorder, so that stored ledgers stay readable.
@@ -92,4 +92,5 @@ def ablation(ledger: DataFrame, version: str = CURRENT_POLICY) -> DataFrame:
 def keep_good_documents(docs: DataFrame, version: str = CURRENT_POLICY) -> DataFrame:
     """The input rows, columns unchanged, that the policy accepts."""
     row = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col("text"))
-    return (apply_policy(rule_ledger(row, keep=("row",)), version).where("kept").select("row.*"))
+    judged = apply_policy(rule_ledger(row, keep=("row",)), version).select("row", "kept")
+    return where_measured(judged, "kept").select("row.*")

@@ -40,6 +40,17 @@ def with_five_word_hashes(df: DataFrame, hashes: str, name: str) -> DataFrame:
                                        F.greatest(F.size(hashes) - (GRAM - 1), F.lit(0)))).drop(two, four)
 
 
+def where_measured(df: DataFrame, condition: Column | str) -> DataFrame:
+    """The rows that meet a condition on costly computed columns.
+
+    A plain filter would be moved below the columns it tests, and compute them twice or,
+    inside lambdas, once per item; the planner leaves a generator where it is.
+    """
+    condition = F.expr(condition) if isinstance(condition, str) else condition
+    row = F.struct(*[F.col(f"`{c}`") for c in df.columns])
+    return df.select(F.explode(F.when(condition, F.array(row))).alias("row")).select("row.*")
+
+
 def removed_chars(text: Column, pattern: str) -> Column:
     """How many characters of ``text`` lie in matches of ``pattern``."""
     return (F.length(text) - F.length(F.regexp_replace(text, pattern, ""))).cast("long")

@@ -123,9 +123,9 @@ def _cmd_trajectory(t, a):
 
 def _cmd_variables(t, a):
     summary = studies.variable_period_summary(t.variable_values)
-    summary.write.mode(_w.mode).partitionBy("label").option("header", "true").csv(a.out_summary)
+    summary.write.mode(_w.mode).partitionBy("label").options(header=True, **sinks.CSV_OPTIONS).csv(a.out_summary)
     base = studies.baseline_year(t.variable_values)
-    base.write.mode(_w.mode).partitionBy("label").option("header", "true").csv(a.out_baseline)
+    base.write.mode(_w.mode).partitionBy("label").options(header=True, **sinks.CSV_OPTIONS).csv(a.out_baseline)
 
 
 def _cmd_roster(t, a):
@@ -155,8 +155,14 @@ def _cmd_dedupe(t, a):
 
 
 def _cmd_corrections(t, a):
+    # All delivered rows are kept beside the results: an accession's current result depends on
+    # every row it ever had, not just on those of the latest delivery.
+    rows = f"{a.store.rstrip('/')}_rows"
+    t.labs.write.mode("overwrite").parquet(f"{rows}/delivery={a.version}")
+    delivered = t.labs.select("Accession").distinct()
+    touched = t.spark.read.parquet(rows).drop("delivery").join(delivered, "Accession", "left_semi")
     sinks.KeyedTable(t.spark, a.store, ["Accession"]).upsert(
-        staging.merge_lab_corrections(t.labs), version=a.version)
+        staging.merge_lab_corrections(touched), version=a.version)
 
 
 def _cmd_terms(t, a):

@@ -10,9 +10,9 @@ term stay inside its boundaries.  NULL and '' fields never match.
 Term lists are study configuration (tens to hundreds of hand-written terms),
 so they are brought to the driver once and compiled into literal predicates
 that Catalyst can push into the scan and code-generate: ``isin`` becomes a
-hash-set lookup and the pattern list one precompiled regular expression.  The
-loader refuses term lists beyond ``MAX_TERMS`` rather than pull unbounded data
-to the driver; patient id lists are never concepts and are joined instead.
+hash-set lookup and the pattern list one precompiled regular expression.  Lists
+of patient ids, terms on the patient key, are never concepts: they are joined as
+tables (``patient_ids``).
 """
 
 from __future__ import annotations
@@ -23,8 +23,9 @@ from functools import lru_cache, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Upper bound on the terms brought to the driver for one catalogue.
-MAX_TERMS = 50_000
+# The feed column whose terms are patient ids: lists as long as a cohort, joined and never
+# brought to the driver (see ``patient_ids``).  All other terms are a study's vocabulary.
+PATIENT_COLUMN = "EMPI"
 
 METHODS = ("exact", "pattern")
 LOGICS = ("AND", "OR")
@@ -46,6 +47,13 @@ def concept_term_table(concept_terms: DataFrame) -> DataFrame:
             .select("concept", "feed", "column_name", "method", "term", "line_no"))
 
 
+def patient_ids(concept_terms: DataFrame, concept: str) -> DataFrame:
+    """The ids of a concept that lists patients, as a column ``EMPI`` to join feeds with."""
+    return (concept_term_table(concept_terms)
+            .where((F.col("concept") == concept) & (F.col("column_name") == PATIENT_COLUMN))
+            .select(F.col("term").alias(PATIENT_COLUMN)).distinct())
+
+
 @dataclass(frozen=True)
 class Concept:
     """One match specification: a feed column, a method and its terms."""
@@ -103,12 +111,8 @@ class ConceptCatalog:
     @classmethod
     def from_terms(cls, concept_terms: DataFrame) -> "ConceptCatalog":
         """Load the raw term table (cleaned with ``concept_term_table``)."""
-        table = concept_term_table(concept_terms)
-        rows = (table.select("concept", "feed", "column_name", "method", "term", "line_no")
-                .limit(MAX_TERMS + 1).collect())
-        if len(rows) > MAX_TERMS:
-            raise ValueError(f"term table holds more than {MAX_TERMS} terms; "
-                             "join large id lists as DataFrames instead")
+        table = concept_term_table(concept_terms).where(F.col("column_name") != PATIENT_COLUMN)
+        rows = (table.select("concept", "feed", "column_name", "method", "term", "line_no").collect())
         grouped: dict[str, list] = {}
         for r in rows:
             grouped.setdefault(r["concept"], []).append(r)

@@ -21,12 +21,18 @@ NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 # An event date: M/d/yyyy or yyyy-MM-dd (one or two digit month and day),
 # optionally followed by one space and H:mm, H:mm:ss or h:mm AM/PM.
 DATE_PATTERN = (r"^(\d{1,2}/\d{1,2}/\d{4}|\d{4}-\d{1,2}-\d{1,2})"
-                r"( \d{1,2}:\d{2}(:\d{2}| AM| PM)?)?$")
+                r"( \d{1,2}:\d{2}(:\d{2}| AM| PM)?)?\z")
 
 # Period origin of the two-year study periods.
 PERIOD_ORIGIN_YEAR = 2000
 
 
+def patient_key(number: str) -> Column:
+    """A patient key read as a number, as text of at least nine digits; longer keys stay whole."""
+    text = F.col(number).cast("string")
+    return F.when(F.length(text) < 9, F.lpad(text, 9, "0")).otherwise(text)
+
+
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 

@@ -32,7 +32,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 KMEANS_SEEDS = tuple(range(1, 11))
-KMEANS_REFINE_STEPS = 50
 # Independent fits (seeds, folds, measures) run as concurrent Spark jobs.
 PARALLEL_FITS = 6
 
@@ -95,14 +94,15 @@ def kmeans_groups(points: DataFrame, x: str, y: str, k: int = 3, seeds=KMEANS_SE
         return model.summary.trainingCost, [tuple(float(v) for v in c) for c in model.clusterCenters()]
     centres = min(_parallel(fit, seeds), key=lambda r: r[0])[1]
     # Lloyd steps until no patient changes group: centres become exact member means.
-    for _ in range(KMEANS_REFINE_STEPS):
+    while True:
         assigned = points.withColumn("grp", _nearest(centres, x, y))
         means = {r["grp"]: (r["mx"], r["my"]) for r in assigned.groupBy("grp")
                  .agg(F.avg(x).alias("mx"), F.avg(y).alias("my")).collect()}
         new = [means.get(j, centres[j]) for j in range(k)]
-        if new == centres:
-            break
+        moved = points.where(_nearest(new, x, y) != _nearest(centres, x, y)).limit(1).count()
         centres = new
+        if not moved:
+            break
     out = points.withColumn("grp", _nearest(centres, x, y))
     cx = F.element_at(F.array(*[F.lit(c[0]) for c in centres]), F.col("grp") + 1)
     cy = F.element_at(F.array(*[F.lit(c[1]) for c in centres]), F.col("grp") + 1)
@@ -206,7 +206,6 @@ def t2d_status_classifier(cohort_rows: DataFrame, chart_reviews: DataFrame,
 GBTM_CLASSES = 3
 # Class counts compared by BIC when the number of classes is not given.
 GBTM_CANDIDATES = (2, 3, 4)
-GBTM_ITERATIONS = 30
 GBTM_TOLERANCE = 1e-5
 _MIN_VARIANCE = 1e-6
 
@@ -288,7 +287,6 @@ def _m_step(post: DataFrame, k: int):
 
 
 def fit_trajectory_classes(points: DataFrame, k: int = GBTM_CLASSES,
-                           iterations: int = GBTM_ITERATIONS,
                            stats: DataFrame | None = None) -> tuple[DataFrame, list, float]:
     """EM fit of a k-class quadratic trajectory mixture.
 
@@ -309,7 +307,7 @@ def fit_trajectory_classes(points: DataFrame, k: int = GBTM_CLASSES,
     params, _ = _m_step(init, k)
     previous = None
     ll = float("-inf")
-    for _ in range(iterations):
+    while True:
         params, ll = _m_step(_posteriors(stats, params), k)
         if previous is not None and abs(ll - previous) <= GBTM_TOLERANCE * max(1.0, abs(previous)):
             break

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from cohortforge.functions import duck_rules as _d
 from cohortforge.functions.concepts import ConceptCatalog
-from cohortforge.functions.rules import clean_result, parse_event_date, period_from_2003
+from cohortforge.functions.rules import clean_result, parse_event_date, patient_key, period_from_2003
 from cohortforge.operators.periods import carry_forward_max, densify
 
 FEATURE_COLUMNS = ("EMPI", "Subject_Id", "period", "HbA1c_max", "HbA1c_mean", "HbA1c_std",
@@ -310,7 +310,7 @@ def incident_prevalent(cohort_rows: DataFrame, baselines: DataFrame, label: str
     onset = cohort_rows.groupBy("EMPI").agg(
         F.min(F.when(F.col("rT2Dcase") == 2, F.col("period"))).alias("onset_period"))
     base = (baselines.where(F.col("label") == label)
-            .select(F.lpad("EMPI", 9, "0").alias("EMPI"), F.col("Dt_yr").alias("baseline_year")))
+            .select(patient_key("EMPI").alias("EMPI"), F.col("Dt_yr").alias("baseline_year")))
     year = F.col("baseline_year")
     base_period = F.when(year < 2003, 1).otherwise(F.floor((year - 1999) / 2)).cast("int")
     joined = onset.join(base, "EMPI", "left").withColumn("baseline_period", base_period)
@@ -346,7 +346,7 @@ def case_before_baseline(cohort: DataFrame, first_evidence: DataFrame, baselines
                          label: str = "Gluc") -> DataFrame:
     """Cohort patients whose earliest T2D evidence falls in a year before their baseline year."""
     base = (baselines.where(F.col("label") == label)
-            .select(F.lpad("EMPI", 9, "0").alias("EMPI"), F.col("Dt_yr").alias("baseline_year")))
+            .select(patient_key("EMPI").alias("EMPI"), F.col("Dt_yr").alias("baseline_year")))
     return (first_evidence.join(cohort.select("EMPI").distinct(), "EMPI", "left_semi")
             .join(base, "EMPI", "inner")
             .where(F.year("first_date") < F.col("baseline_year"))
@@ -369,7 +369,7 @@ def cohort_attrition(subjects: DataFrame, events: DataFrame, visited: DataFrame,
              events.select("EMPI", F.lit(1).alias("s")),
              visited.select("EMPI", F.lit(2).alias("s")),
              baselines.where(F.col("label") == label)
-             .select(F.lpad("EMPI", 9, "0").alias("EMPI"), F.lit(3).alias("s")),
+             .select(patient_key("EMPI").alias("EMPI"), F.lit(3).alias("s")),
              cohort_rows.where(F.col("rT2Dcase") == 2).select("EMPI", F.lit(4).alias("s"))]
     union = marks[0]
     for m in marks[1:]:

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 BLANK = "▁"
 # Words and neighbour pairs remembered per Python worker; beyond that memory starts afresh.
-REMEMBERED = 300_000
+REMEMBERED = 800_000
 
 
 @dataclass(frozen=True)
@@ -153,13 +153,17 @@ class PieceCodec:
             longest[end - length + 1] = length  # ends come in order: the last is the longest
         dead = bytearray(len(text) + 1)
         pieces: list[str] = []
+        reachable, apart = self.reachable, self.apart
         at, length = 0, longest[0]
         while at < len(text):
             while length:
                 piece = text[at:at + length]
-                if not dead[at + length] and piece in self.reachable and (
-                        not pieces or self.stay_apart(pieces[-1], piece)):
-                    break
+                if piece in reachable and not dead[at + length]:
+                    if not pieces:
+                        break
+                    known = apart.get((pieces[-1], piece))
+                    if known or known is None and self.stay_apart(pieces[-1], piece):
+                        break
                 length -= 1
             if length:
                 pieces.append(piece)

@@ -76,8 +76,9 @@ def _find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _cut_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs of windows around shared anchors: (prefix, id, row, start, words).
 
-    Where the prefix has grown to the whole window, each window is a row of its own without
-    words, under its own hash.
+    ``words`` holds 32 bits of every word's hash, then 32 of every window's, which tell apart
+    windows whose words happen to agree.  Where the prefix has grown to the whole window, each
+    window is a row of its own without words, under its own hash.
     """
     names = ["prefix", "id", "row", "start", "words"]
     for batch in batches:
@@ -89,16 +90,18 @@ def _cut_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             anchors = prefixes[_anchors(prefixes, len(words) - WINDOW + 1, WINDOW - PREFIX + 1)]
             narrow = np.isin(anchors, np.array(shared[i].as_py(), np.int64).view(np.uint64))
             grown = np.isin(anchors, np.array(wide[i].as_py(), np.int64).view(np.uint64))
+            windows = window_hashes(words, WINDOW)
+            short_words, short_windows = ((h >> np.uint64(32)).astype(np.uint32) for h in (words, windows))
             for start, end in zip(*_runs(anchors), strict=True):
                 if narrow[start]:
                     out[0].append(anchors[start:start + 1])
                     out[3].append([start])
-                    out[4].append(words[start:end + WINDOW - 1].tobytes())
+                    out[4].append(short_words[start:end + WINDOW - 1].tobytes() + short_windows[start:end].tobytes())
                     out[1].append([ids[i]])
                     out[2].append([rows[i]])
             if grown.any():
                 starts = np.flatnonzero(grown)
-                out[0].append(window_hashes(words, WINDOW)[starts])
+                out[0].append(windows[starts])
                 out[3].append(starts)
                 out[4] += [None] * len(starts)
                 out[1].append(np.full(len(starts), ids[i]))
@@ -112,12 +115,15 @@ def _cut_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _subtree(segments: pa.Table) -> pa.RecordBatch:
     """Sort the suffixes of some prefix groups and return the repeated stretches of windows."""
     ids, rows, starts = (segments.column(c).to_numpy() for c in ("id", "row", "start"))
-    words = [np.frombuffer(w.as_py(), np.uint64) for w in segments.column("words")]
-    counts = np.array([len(w) - WINDOW + 1 for w in words])
-    suffixes = np.concatenate([np.lib.stride_tricks.sliding_window_view(w, WINDOW) for w in words])
+    words = [np.frombuffer(w.as_py(), np.uint32) for w in segments.column("words")]
+    counts = np.array([(len(w) - WINDOW + 1) // 2 for w in words])
     owner = np.repeat(np.arange(len(words)), counts)
     place = np.concatenate([np.arange(n) for n in counts]) + starts[owner]
-    order = np.argsort(suffixes.view(f"V{8 * WINDOW}").ravel(), kind="stable")
+    suffixes = np.empty((len(owner), WINDOW + 1), np.uint32)
+    suffixes[:, :WINDOW] = np.concatenate(
+        [np.lib.stride_tricks.sliding_window_view(w[:-n], WINDOW) for w, n in zip(words, counts, strict=True)])
+    suffixes[:, WINDOW] = np.concatenate([w[-n:] for w, n in zip(words, counts, strict=True)])
+    order = np.argsort(suffixes.view(f"V{4 * (WINDOW + 1)}").ravel(), kind="stable")
     ordered = suffixes[order]
     # Neighbours in order that agree on a whole window hang below one deep node.
     same = (ordered[1:] == ordered[:-1]).all(axis=1)
@@ -140,7 +146,7 @@ def _sort_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     size = 0
     for batch in batches:
         held.append(batch)
-        size += batch.column("words").nbytes // 8 // 5
+        size += batch.column("words").nbytes // 4 // 5
         if size >= BATCH_SUFFIXES:
             table = pa.Table.from_batches(held)
             prefix = table.column("prefix").to_numpy()

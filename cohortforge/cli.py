@@ -22,7 +22,8 @@ from cohortforge.functions.concepts import concept_term_table
 from cohortforge.plans import incremental, models, phenotypes, staging, studies, t2d
 from cohortforge.session import build_session
 from cohortforge.sources import sinks
-from cohortforge.sources.tables import Tables
+from cohortforge.sources.extracts import read_manifest, scan_feed
+from cohortforge.sources.tables import EVENT_DATE_COLUMNS, FEED_COLUMNS, FEED_TABLES, ITEM_COLUMNS, Tables
 
 
 class _Writer:
@@ -112,8 +113,9 @@ def _cmd_extract(t, a):
     _w.write_csv(bmi, a.out_bmi, header=True)
     for out, phy, lab in ((a.out_hba1c, "hba1c_phy", "hba1c_lab"),
                           (a.out_glucose, "glucose_phy", "glucose_lab")):
-        _w.write_csv(studies.measurement_extract_combined(t.subjects, t.vitals, t.labs,
-                                                             c[phy], c[lab]), out, header=True)
+        _w.write_csv(studies.measurement_extract_combined(t.subjects, t.vitals, t.labs, c[phy], c[lab],
+                                                          end=end, end_inclusive=a.as_written),
+                     out, header=True)
 
 
 def _cmd_trajectory(t, a):
@@ -145,6 +147,20 @@ def _cmd_stage(t, a):
     _w.write_table(quarantine, a.quarantine)
 
 
+def _cmd_ingest(t, a):
+    for item in a.manifest:
+        feed, manifest = item.split("=", 1)
+        needed = ("EMPI", EVENT_DATE_COLUMNS[feed], ITEM_COLUMNS[feed][0])
+        parts = scan_feed(t.spark, read_manifest(t.spark, manifest), FEED_COLUMNS[feed], required=needed)
+        name = FEED_TABLES[feed]
+        for rows, path in zip(parts, (f"{t.folder}/{name}.parquet", f"{a.quarantine}/{name}"), strict=True):
+            _w.write_table(rows.withColumnsRenamed({"path": "src_file", "line_no": "src_line"}), path)
+
+
+def _cmd_items(t, a):
+    _w.write_term_list(staging.item_catalog(t.feed(a.feed), a.column), "item", a.out)
+
+
 def _cmd_typed(t, a):
     _w.write_table(staging.vitals_typed(t.vitals), f"{a.out}/vitals_typed")
     _w.write_table(staging.labs_typed(t.labs), f"{a.out}/labs_typed")
@@ -198,6 +214,8 @@ COMMANDS = {
     "demographic-roster": (_cmd_roster, ["out"], []),
     "contact-last-visit": (_cmd_contacts, ["out"], ["listed-only"]),
     "stage-extract": (_cmd_stage, ["out", "quarantine"], []),
+    "ingest": (_cmd_ingest, ["quarantine"], []),
+    "item-list": (_cmd_items, ["feed", "column", "out"], []),
     "typed-feeds": (_cmd_typed, ["out"], []),
     "dedupe-vitals": (_cmd_dedupe, ["out"], []),
     "lab-corrections": (_cmd_corrections, ["store"], []),
@@ -222,6 +240,10 @@ def parser() -> argparse.ArgumentParser:
             s.add_argument(f"--{opt}", required=True)
         for flag in flags:
             s.add_argument(f"--{flag}", action="store_true")
+        if name == "ingest":
+            s.add_argument("--manifest", action="append", required=True, metavar="FEED=PATH",
+                           help="file listing the extract files of a feed (Phy, Lab, Med, Dia or Enc), "
+                                "whose table is written to the --tables folder")
         if name == "refresh-phenotypes":
             s.add_argument("--max-batches", type=int)
         if name == "lab-corrections":

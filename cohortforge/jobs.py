@@ -16,7 +16,7 @@ from cohortforge.functions.concepts import concept_term_table as _term_table
 from cohortforge.functions.concepts import match_concept
 from cohortforge.functions.concepts import tag_concepts as _tag
 from cohortforge.functions.rules import period_from_year
-from cohortforge.plans import audits, incremental, models, phenotypes, staging, studies, t2d
+from cohortforge.plans import audits, incremental, models, outcomes, phenotypes, staging, studies, t2d
 from cohortforge.session import run_dir, shared_dir
 from cohortforge.sources.sinks import replace_table
 from cohortforge.sources.tables import Tables
@@ -299,9 +299,50 @@ def rule_validation_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return t2d.rule_validation_metrics(_t2d_cohort_rows(t), t.chart_reviews, t.subjects)
 
 
+# ---------------------------------------------------------------- outcomes
+
+
+def questionnaire_variable_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Statistics of questionnaire, demographic and last-record variables per patient and period."""
+    return studies.questionnaire_variable_summary(Tables(spark, folder).study_variables)
+
+
+def t2d_status_spells(spark: SparkSession, folder: str) -> DataFrame:
+    """When each carried-forward status of a cohort patient began and how long it lasted."""
+    return outcomes.t2d_status_spells(_t2d_cohort_rows(Tables(spark, folder)))
+
+
+def t2d_time_to_event(spark: SparkSession, folder: str) -> DataFrame:
+    """Survival table of new type 2 diabetes from the glucose baseline."""
+    t = Tables(spark, folder)
+    return outcomes.t2d_time_to_event(t.subjects, t.demographics, _t2d_cohort_rows(t),
+                                      studies.baseline_year(t.variable_values), audits.last_clinical_record(t))
+
+
+def hba1c_treatment_response(spark: SparkSession, folder: str) -> DataFrame:
+    """HbA1c before and after each cohort patient's first type 2 diabetes drug order."""
+    t = Tables(spark, folder)
+    return outcomes.hba1c_treatment_response(t.subjects, t.medications,
+                                             t2d.hba1c_readings(t.vitals, t.labs, t.concepts), t.concepts)
+
+
+def study_analysis_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """Status, variables, demographics and baseline per cohort patient and period."""
+    t = Tables(spark, folder)
+    return outcomes.study_analysis_panel(
+        t.subjects, t.demographics, _t2d_cohort_rows(t), studies.baseline_year(t.variable_values),
+        studies.variable_period_summary(t.variable_values), studies.questionnaire_variable_summary(t.study_variables))
+
+
 # ---------------------------------------------------------------- phenotypes
 
 
+def diagnosis_evidence(spark: SparkSession, folder: str) -> DataFrame:
+    """Renal-failure and end-stage renal diagnoses per patient, by name and by code."""
+    t = Tables(spark, folder)
+    return phenotypes.diagnosis_evidence(t.diagnoses, t.concepts)
+
+
 def obesity_phenotype(spark: SparkSession, folder: str) -> DataFrame:
     """Obesity and morbid obesity per patient from peak weight and BMI."""
     t = Tables(spark, folder)
@@ -366,6 +407,11 @@ def feed_profile(spark: SparkSession, folder: str) -> DataFrame:
     return audits.feed_profile(Tables(spark, folder))
 
 
+def feed_item_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct items of every feed's matchable columns, with their use and matching concepts."""
+    return audits.feed_item_lists(Tables(spark, folder))
+
+
 def delivery_file_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, patients, last line and covered dates per delivered extract file."""
     return audits.delivery_file_catalog(Tables(spark, folder))

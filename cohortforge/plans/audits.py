@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cohortforge.functions import duck_rules as _d
 from cohortforge.functions.concepts import ConceptCatalog
 from cohortforge.functions.rules import NUMBER_PATTERN, is_blank, parse_event_date
-from cohortforge.sources.tables import EVENT_DATE_COLUMNS, FEED_ORDER, Tables
+from cohortforge.sources.tables import EVENT_DATE_COLUMNS, FEED_ORDER, FEED_TABLES, ITEM_COLUMNS, Tables
 
 # Date columns audited per feed, in report order.
 AUDITED_DATE_COLUMNS = (("Phy", "Date"), ("Lab", "Seq_Date_Time"), ("Med", "Medication_Date"),
@@ -151,6 +151,25 @@ def last_clinical_record(tables: Tables) -> DataFrame:
                       F.col("_last.f").alias("last_feed"), "records")
 
 
+def feed_item_lists(tables: Tables) -> DataFrame:
+    """Distinct texts of every feed's matchable columns, with their use and matching concepts.
+
+    ``concepts`` counts the concepts of that feed and column that match the text;
+    0 shows an item no term list covers.
+    """
+    parts = []
+    for feed, columns in ITEM_COLUMNS.items():
+        fields = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("item")) for c in columns])
+        items = (tables.feed(feed).select("EMPI", F.explode(fields).alias("field")).select("EMPI", "field.*")
+                 .where(F.col("item") != "").groupBy("column_name", "item")
+                 .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("EMPI").alias("patients")))
+        named = [tables.concepts[n] for n in tables.concepts.names(feed)]
+        matches = [((F.col("column_name") == c.column) & c.predicate("item")).cast("long") for c in named]
+        parts.append(items.select(F.lit(feed).alias("feed"), "column_name", "item", "rows", "patients",
+                                  sum(matches, F.lit(0).cast("long")).alias("concepts")))
+    return reduce(lambda a, b: a.unionByName(b), parts)
+
+
 def approx_patients_by_concept_year(vitals: DataFrame, labs: DataFrame,
                                     concepts: ConceptCatalog) -> DataFrame:
     """Per measurement concept and year: exact matched rows, estimated distinct patients.
@@ -203,6 +222,20 @@ SELECT feed, src_file, count(*) AS rows, count(DISTINCT EMPI) AS patients, max(s
 FROM ({_EVENTS_SQL}) GROUP BY feed, src_file
 """
 
+FEED_ITEM_LISTS_SQL = rf"""
+WITH {_d.TERMS_CTE},
+i AS ({" UNION ALL ".join(f"SELECT '{f}' AS feed, '{c}' AS column_name, {c} AS item, EMPI FROM {FEED_TABLES[f]}"
+                          for f, columns in ITEM_COLUMNS.items() for c in columns)}),
+g AS (SELECT feed, column_name, item, count(*) AS rows, count(DISTINCT EMPI) AS patients
+      FROM i WHERE item <> '' GROUP BY ALL),
+m AS (SELECT g.feed, g.column_name, item, count(DISTINCT concept) AS concepts
+      FROM g JOIN ct ON ct.feed = g.feed AND ct.column_name = g.column_name
+        AND CASE WHEN method = 'exact' THEN term = item ELSE regexp_matches(item, '(?i)\b(?:' || term || ')\b') END
+      GROUP BY ALL)
+SELECT g.*, coalesce(m.concepts, 0) AS concepts
+FROM g LEFT JOIN m ON g.feed = m.feed AND g.column_name = m.column_name AND g.item = m.item
+"""
+
 LAST_CLINICAL_RECORD_SQL = f"""
 WITH e AS (SELECT *, CASE feed WHEN 'Phy' THEN 0 WHEN 'Lab' THEN 1 WHEN 'Med' THEN 2
                              WHEN 'Dia' THEN 3 ELSE 4 END AS r

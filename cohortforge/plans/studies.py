@@ -257,6 +257,10 @@ def measurement_extract_combined(subjects: DataFrame, vitals: DataFrame, labs: D
 
 # ---------------------------------------------------------------- per-variable extracts
 
+# Extract files summarised beside the clinical variables: a text their paths contain.
+STUDY_VARIABLE_PATHS = ("/survey/", "Dob_gluc_bsl", "Dod_gluc_bsl", "LastClinical_gluc_bsl")
+
+
 def labelled_variables(variable_values: DataFrame, substrings=None) -> DataFrame:
     """Per-variable extract rows labelled by file name, EMPI as decimal text.
 
@@ -283,6 +287,16 @@ def variable_period_summary(variable_values: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("nobs")))
 
 
+def questionnaire_variable_summary(study_variables: DataFrame) -> DataFrame:
+    """The period summary of questionnaire, demographic and last-record variables.
+
+    Answers are text; those that are no number count as rows without a value.
+    """
+    wanted = reduce(lambda a, b: a | b, [F.col("path").contains(s) for s in STUDY_VARIABLE_PATHS])
+    return variable_period_summary(
+        study_variables.where(wanted).withColumn("ResultVal", parse_number("ResultVal")))
+
+
 def baseline_year(variable_values: DataFrame) -> DataFrame:
     """Per variable and patient, the year of the measurement nearest the anchor.
 
@@ -460,6 +474,15 @@ SELECT label, EMPI, {_d.period_year('Dt_yr')} AS period, avg(ResultVal) AS mean,
 FROM ({_LABELLED}) WHERE Dt_yr >= 2000 GROUP BY ALL
 """
 
+QUESTIONNAIRE_SUMMARY_SQL = f"""
+SELECT split_part(regexp_replace(path, '^.*/', ''), '_', 1) AS label, CAST(EMPI AS VARCHAR) AS EMPI,
+  {_d.period_year('Dt_yr')} AS period, avg(v) AS mean, stddev_samp(v) AS sd, max(v) AS max,
+  CAST(median(v) AS DOUBLE) AS median, count(*) AS nobs
+FROM (SELECT *, {_d.number('ResultVal')} AS v FROM study_variables
+      WHERE {" OR ".join(f"contains(path, '{p}')" for p in STUDY_VARIABLE_PATHS)})
+WHERE Dt_yr >= 2000 GROUP BY ALL
+"""
+
 BASELINE_YEAR_SQL = f"""
 WITH r AS (SELECT * FROM ({_LABELLED})
            WHERE Dt_yr >= 2000 AND ResultVal IS NOT NULL AND Dt_diff IS NOT NULL),

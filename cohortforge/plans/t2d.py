@@ -122,6 +122,7 @@ def t2d_period_features(events: DataFrame, cohort: DataFrame | None,
                 n("t1d_rx").alias("T1DRx_count"), n("t2d_rx").alias("T2DRx_count"),
                 n("t1d_dx").alias("T1DDx_count"), n("t2d_dx").alias("T2DDx_count"),
                 F.count_if((kind == "t2d_dx") & F.col("physician")).alias("_physician"),
+                F.max((kind == "a1c").cast("int")).alias("_a1c_rows"),
                 F.max((kind == "t2d_dx").cast("int")).alias("_t2d_dx_rows"),
                 F.max(kind.isin("t1d_rx", "t2d_rx").cast("int")).alias("_rx_rows"),
                 F.max(kind.isin("t1d_dx", "t2d_dx").cast("int")).alias("_dx_rows"),
@@ -139,9 +140,13 @@ def t2d_period_features(events: DataFrame, cohort: DataFrame | None,
     rx_out = F.coalesce(F.col("T1DRxDt_min") < F.col("T2DRxDt_min"), F.lit(False))
     dx_out = F.coalesce(F.col("T1DDxDt_min") < F.col("T2DDxDt_min"), F.lit(False))
     if as_written:
-        # The original merged order and diagnosis summaries per period, so the
-        # flags exist only where the period has such rows (elsewhere missing),
-        # and its physician indicator compared a method object, never a string.
+        # The original merged HbA1c, order and diagnosis summaries per period, so
+        # the count, first dates and flags exist only where the period has such
+        # rows (elsewhere missing), and its physician indicator compared a
+        # method object, never a string.
+        rows = {"HbA1c_count": "_a1c_rows", "T1DRxDt_min": "_rx_rows", "T2DRxDt_min": "_rx_rows",
+                "T1DDxDt_min": "_dx_rows", "T2DDxDt_min": "_dx_rows"}
+        per = per.withColumns({c: F.when(F.col(r) == 1, F.col(c)) for c, r in rows.items()})
         rx_out = F.when(F.col("_rx_rows") == 1, rx_out)
         dx_out = F.when(F.col("_dx_rows") == 1, dx_out)
         physician_sum = F.when(F.col("_t2d_dx_rows") == 1, F.lit(0).cast("bigint"))

@@ -22,6 +22,24 @@ FEED_TABLES = {"Phy": "vitals", "Lab": "labs", "Med": "medications",
 EVENT_DATE_COLUMNS = {"Phy": "Date", "Lab": "Seq_Date_Time", "Med": "Medication_Date",
                       "Dia": "Date", "Enc": "Admit_Date"}
 
+# Feed code -> the columns that term lists match.
+ITEM_COLUMNS = {"Phy": ("Concept_Name",), "Lab": ("Group_Id", "Test_Description"), "Med": ("Medication",),
+                "Dia": ("Diagnosis_Name", "Code"), "Enc": ("Clinic_Name",)}
+
+# Feed code -> the text columns of its table, as delivered.
+FEED_COLUMNS = {
+    "Phy": ("EMPI", "Date", "Concept_Name", "Code_Type", "Code", "Result", "Units", "Provider", "Clinic",
+            "Hospital", "Inpatient_Outpatient", "Encounter_number"),
+    "Lab": ("EMPI", "Seq_Date_Time", "Group_Id", "Test_Id", "Test_Description", "Result", "Result_Text",
+            "Abnormal_Flag", "Reference_Units", "Reference_Range", "Specimen_Type", "Correction_Flag",
+            "Test_Status", "Clinic", "Inpatient_Outpatient", "Encounter_number", "Accession"),
+    "Med": ("EMPI", "Medication_Date", "Medication", "Code_Type", "Code", "Quantity", "Clinic",
+            "Inpatient_Outpatient", "Encounter_number"),
+    "Dia": ("EMPI", "Date", "Diagnosis_Name", "Code_Type", "Code", "Diagnosis_Flag", "Provider", "Clinic",
+            "Inpatient_Outpatient", "Encounter_number"),
+    "Enc": ("EMPI", "Admit_Date", "Discharge_Date", "Clinic_Name", "Inpatient_Outpatient", "Encounter_number"),
+}
+
 # The order feeds are listed in reports, also used to break ties between feeds.
 FEED_ORDER = ("Phy", "Lab", "Med", "Dia", "Enc")
 
@@ -83,6 +101,10 @@ class Tables:
     def variable_values(self) -> DataFrame:
         return self.table("variable_values")
 
+    @property
+    def study_variables(self) -> DataFrame:
+        return self.table("study_variables")
+
     @property
     def feed_lines(self) -> DataFrame:
         return self.table("feed_lines")

@@ -14,7 +14,7 @@ def data_dir(sf: str) -> str:
 
 
 TABLES = ("subjects", "demographics", "contacts", "encounters", "vitals", "labs", "medications",
-          "diagnoses", "concept_terms", "variable_values", "feed_lines", "chart_reviews")
+          "diagnoses", "concept_terms", "variable_values", "study_variables", "feed_lines", "chart_reviews")
 
 
 def duck_connection(folder: str):

@@ -31,4 +31,4 @@ def test_diagnosis_evidence_counts(spark):
                                         dia("1", "01/01/2018", "End stage renal disease", code="N18.6", line=3),
                                         dia("2", "01/01/2018", "Asthma", line=4)])
     got = {r.EMPI: tuple(r)[1:] for r in phenotypes.diagnosis_evidence(d, catalog(spark)).collect()}
-    assert got == {"1": (1, 1, 1, 1)}
+    assert got == {"1": (1, 1, 1, 1, 1, 1)}

@@ -5,9 +5,10 @@ then a Hadamard transform, three times over) and files it under the signed axis
 to it.  A query looks into the cells of several nearest axes in every table, and the
 candidates found are ranked by their exact inner products.
 
-Vectors are hashed by direction after one more coordinate has brought all of them to the
-greatest length, so the nearest direction is the largest inner product.  Where all have
-one length that coordinate is zero and left out.
+Vectors are hashed by direction after one more coordinate has brought those of similar
+length to one length, so among them the nearest direction is the largest inner product.
+Where all have one length that coordinate is zero and left out; else the longest vectors
+are also compared with every query.  A query that finds too few is compared with all.
 
 Equal vectors are filed once with as many of their smallest ids as any answer can need.
 Vectors are dealt into parts and queries into blocks, each pair of which is searched
@@ -30,6 +31,10 @@ PROBED = 0.1
 PART = 32_768
 BLOCK = 16_384
 SEED = 11
+# Vectors are levelled with others of up to so many times their length.
+BAND = 1.1
+# Longest vectors of a width that every query is compared with where lengths differ.
+LONGEST = 1024
 
 
 def _rotate(x: np.ndarray, table: int) -> np.ndarray:
@@ -57,9 +62,12 @@ def _cells(x: np.ndarray, longest: float, level: bool, queries: bool) -> Iterato
     ``level`` says that vectors differ in length and need the coordinate that levels them.
     """
     length = np.linalg.norm(x, axis=1, keepdims=True)
-    x = x / (length if queries else longest)
+    top = longest
     if level:
-        rest = np.zeros_like(length) if queries else np.sqrt(np.maximum(1 - (length / longest) ** 2, 0))
+        top = longest * BAND ** -np.floor(np.log(longest / length) / np.log(BAND))
+    x = x / (length if queries else top)
+    if level:
+        rest = np.zeros_like(length) if queries else np.sqrt(np.maximum(1 - (length / top) ** 2, 0))
         x = np.concatenate([x, rest], axis=1)
     size = 1 << (x.shape[1] - 1).bit_length()
     padded = np.zeros((len(x), size))
@@ -146,16 +154,33 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     parts, blocks = total // PART + 1, leads.count() // BLOCK + 1
     schema = "width int, table int, cells array<int>, id long, vector array<float>"
 
-    def dealt(df: DataFrame, own: str, own_count: int, other: str, other_count: int, is_query: bool) -> DataFrame:
+    def filed(df: DataFrame, is_query: bool) -> DataFrame:
         return (df.select("id", F.col("vector").cast("array<float>").alias("vector"))
-                .mapInArrow(_file(longest, level, is_query), schema)
-                .withColumn(own, F.pmod(F.xxhash64("id"), F.lit(own_count)))
-                .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1)).cast("array<long>"))))
-
-    keys = ["width", "table", "part", "block"]
-    found = (dealt(distinct, "part", parts, "block", blocks, False).groupBy(*keys)
-             .cogroup(dealt(leads, "block", blocks, "part", parts, True).groupBy(*keys))
-             .applyInArrow(_search(k + 1), "query long, id long, score double").distinct())
+                .mapInArrow(_file(longest, level, is_query), schema))
+
+    def in_one_cell(df: DataFrame) -> DataFrame:
+        return df.select(F.size("vector").alias("width"), F.lit(TABLES).alias("table"), F.array(F.lit(0)).alias("cells"),
+                         "id", F.col("vector").cast("array<float>").alias("vector"))
+
+    def dealt(df: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
+        return (df.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(own_count)))
+                .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1)).cast("array<long>")))
+                .groupBy("width", "table", "part", "block"))
+
+    def search(some: DataFrame, wanted: DataFrame) -> DataFrame:
+        return (dealt(some, "part", parts, "block", blocks).cogroup(dealt(wanted, "block", blocks, "part", parts))
+                .applyInArrow(_search(k + 1), "query long, id long, score double"))
+
+    some, wanted = filed(distinct, False), filed(leads, True)
+    if level:
+        by_length = Window.partitionBy(F.size("vector")).orderBy(F.desc(length), "id")
+        long = distinct.withColumn("nth", F.row_number().over(by_length)).where(F.col("nth") <= LONGEST)
+        some, wanted = some.unionByName(in_one_cell(long)), wanted.unionByName(in_one_cell(leads))
+    found = search(some, wanted).distinct().checkpoint()
+    enough = found.groupBy("query").agg(F.count("*").alias("n")).where(F.col("n") > k)
+    few = leads.join(enough, leads["id"] == enough["query"], "left_anti")
+    if not few.isEmpty():
+        found = found.unionByName(search(in_one_cell(distinct), in_one_cell(few))).distinct()
     best = Window.partitionBy("query").orderBy(F.desc("score"), "id")
     found = found.withColumn("nth", F.row_number().over(best)).where(F.col("nth") <= k + 1).drop("nth")
     answers = (asked.join(leads, "vector").select("query_id", F.col("id").alias("query"))

@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 from cohortforge import jobs
 from cohortforge.functions.concepts import concept_term_table
 from cohortforge.plans import incremental, models, phenotypes, staging, studies, t2d
+from cohortforge.plans.matching import match_spec, read_match_spec
 from cohortforge.session import build_session
 from cohortforge.sources import sinks
-from cohortforge.sources.extracts import read_manifest, scan_feed
-from cohortforge.sources.tables import EVENT_DATE_COLUMNS, FEED_COLUMNS, FEED_TABLES, ITEM_COLUMNS, Tables
+from cohortforge.sources.extracts import file_catalog, ingest_feeds, read_manifest, scan_variable_files, study_tables
+from cohortforge.sources.tables import FEED_TABLES, Tables
 
 
 class _Writer:
@@ -148,13 +149,28 @@ def _cmd_stage(t, a):
 
 
 def _cmd_ingest(t, a):
-    for item in a.manifest:
-        feed, manifest = item.split("=", 1)
-        needed = ("EMPI", EVENT_DATE_COLUMNS[feed], ITEM_COLUMNS[feed][0])
-        parts = scan_feed(t.spark, read_manifest(t.spark, manifest), FEED_COLUMNS[feed], required=needed)
-        name = FEED_TABLES[feed]
-        for rows, path in zip(parts, (f"{t.folder}/{name}.parquet", f"{a.quarantine}/{name}"), strict=True):
-            _w.write_table(rows.withColumnsRenamed({"path": "src_file", "line_no": "src_line"}), path)
+    ingest_feeds(t.spark, dict(item.split("=", 1) for item in a.manifest), t.folder, a.quarantine, mode=_w.mode)
+
+
+def _cmd_match(t, a):
+    rows = match_spec(t.feed(a.feed), read_match_spec(t.spark, a.spec), logic=a.logic, date_column=a.date_column,
+                      start=a.start, end=a.end, columns=a.columns.split(",") if a.columns else None, tag=a.tag)
+    if a.out:
+        _w.write_csv(rows, a.out, header=True)
+    if a.name:
+        sinks.replace_table(rows, a.name)
+
+
+def _cmd_list_files(t, a):
+    files = file_catalog(t.spark, a.root, a.contains)
+    _w.write_csv(files, f"{a.out}_details", header=True)
+    _w.write_term_list(files, "path", a.out)
+
+
+def _cmd_load_variables(t, a):
+    loaded = scan_variable_files(t.spark, read_manifest(t.spark, a.files), a.root)
+    for name, rows in study_tables(loaded).items():
+        _w.write_table(rows, f"{t.folder}/{name}.parquet")
 
 
 def _cmd_items(t, a):
@@ -215,6 +231,9 @@ COMMANDS = {
     "contact-last-visit": (_cmd_contacts, ["out"], ["listed-only"]),
     "stage-extract": (_cmd_stage, ["out", "quarantine"], []),
     "ingest": (_cmd_ingest, ["quarantine"], []),
+    "match": (_cmd_match, ["spec"], []),
+    "list-files": (_cmd_list_files, ["root", "out"], []),
+    "load-variables": (_cmd_load_variables, ["files", "root"], []),
     "item-list": (_cmd_items, ["feed", "column", "out"], []),
     "typed-feeds": (_cmd_typed, ["out"], []),
     "dedupe-vitals": (_cmd_dedupe, ["out"], []),
@@ -244,6 +263,18 @@ def parser() -> argparse.ArgumentParser:
             s.add_argument("--manifest", action="append", required=True, metavar="FEED=PATH",
                            help="file listing the extract files of a feed (Phy, Lab, Med, Dia or Enc), "
                                 "whose table is written to the --tables folder")
+        if name == "match":
+            s.add_argument("--feed", required=True, choices=tuple(FEED_TABLES))
+            s.add_argument("--logic", default="AND", choices=("AND", "OR"))
+            s.add_argument("--date-column", help="time column to read; --start and --end bound it inclusively")
+            s.add_argument("--start", help="first day, yyyy-MM-dd")
+            s.add_argument("--end", help="last day, included whole")
+            s.add_argument("--columns", help="output columns, separated by commas")
+            s.add_argument("--tag", help="name of an added column of ones")
+            s.add_argument("--out", help="folder for the matches as CSV")
+            s.add_argument("--name", help="SQL name that then shows the matches")
+        if name == "list-files":
+            s.add_argument("--contains", help="text that a file's path below the root must hold")
         if name == "refresh-phenotypes":
             s.add_argument("--max-batches", type=int)
         if name == "lab-corrections":
@@ -255,6 +286,8 @@ def parser() -> argparse.ArgumentParser:
 
 def main(argv=None, spark: SparkSession | None = None) -> None:
     args = parser().parse_args(argv)
+    if args.command == "match" and not (args.out or args.name):
+        raise SystemExit("match: give --out, --name or both")
     _w.mode = "overwrite" if args.overwrite else sinks.DEFAULT_MODE
     spark = spark or build_session(app_name=f"cohortforge {args.command}")
     overrides = dict(item.split("=", 1) for item in args.table)

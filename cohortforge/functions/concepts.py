@@ -31,6 +31,11 @@ METHODS = ("exact", "pattern")
 LOGICS = ("AND", "OR")
 
 
+def trimmed_terms(terms: DataFrame) -> DataFrame:
+    """Rows whose ``term`` holds more than white space, with outer white space removed."""
+    return terms.withColumn("term", F.regexp_replace("term", r"(?U)^\s+|\s+$", "")).where(F.col("term") != "")
+
+
 def concept_term_table(concept_terms: DataFrame) -> DataFrame:
     """Clean term lists: one row per (concept, column_name, term).
 
@@ -38,9 +43,7 @@ def concept_term_table(concept_terms: DataFrame) -> DataFrame:
     is kept, so 'ATORVASTATIN' and 'atorvastatin' stay two rows.  ``line_no`` is
     the smallest line among the rows collapsed into one.
     """
-    term = F.regexp_replace("term", r"(?U)^\s+|\s+$", "")
-    return (concept_terms.withColumn("term", term)
-            .where(F.col("term") != "")
+    return (trimmed_terms(concept_terms)
             .groupBy("concept", "column_name", "term")
             .agg(F.min("feed").alias("feed"), F.min("method").alias("method"),
                  F.min("line_no").cast("int").alias("line_no"))
@@ -196,6 +199,25 @@ def any_concept_filter(concepts: list[Concept]) -> Column:
     return reduce(lambda a, b: a | b, [c.filter() for c in concepts])
 
 
+def date_window(df: DataFrame, date_column: str, start: str | None = None, end: str | None = None,
+                whole_end_day: bool = True) -> DataFrame:
+    """Read ``date_column`` by the date rule and keep the rows from ``start`` to ``end``, both inclusive.
+
+    Bounds are 'yyyy-MM-dd' or 'yyyy-MM-dd HH:mm:ss'; with ``whole_end_day`` a date-only end
+    covers that whole day.  Rows with an unreadable date fall outside any bound.
+    """
+    from cohortforge.functions.rules import parse_event_date
+
+    require_columns(df, [date_column], "feed")
+    out = df.withColumn(date_column, parse_event_date(date_column))
+    d = F.col(date_column)
+    if start is not None:
+        out = out.where(d >= F.lit(start).cast("timestamp_ntz"))
+    if end is not None and whole_end_day and len(end.strip()) == 10:
+        return out.where(d < F.date_add(F.to_date(F.lit(end)), 1).cast("timestamp_ntz"))
+    return out if end is None else out.where(d <= F.lit(end).cast("timestamp_ntz"))
+
+
 def select_matched(df: DataFrame, concepts: list[Concept] | Concept, tag: str,
                    logic: str = "AND", date_column: str | None = None,
                    start: str | None = None, end: str | None = None,
@@ -210,23 +232,11 @@ def select_matched(df: DataFrame, concepts: list[Concept] | Concept, tag: str,
     selects and orders the output columns; the tag column ``tag`` = 1 is
     appended last.
     """
-    from cohortforge.functions.rules import parse_event_date
-
     if isinstance(concepts, Concept):
         concepts = [concepts]
     out = df.where(spec_predicate(df, concepts, logic))
     if date_column is not None:
-        require_columns(df, [date_column], "feed")
-        out = out.withColumn(date_column, parse_event_date(date_column))
-        d = F.col(date_column)
-        if start is not None:
-            out = out.where(d >= F.lit(start).cast("timestamp_ntz"))
-        if end is not None:
-            hi = F.lit(end).cast("timestamp_ntz")
-            if whole_end_day and len(end.strip()) == 10:
-                out = out.where(d < F.date_add(F.to_date(F.lit(end)), 1).cast("timestamp_ntz"))
-            else:
-                out = out.where(d <= hi)
+        out = date_window(out, date_column, start, end, whole_end_day)
     if columns:
         require_columns(out, columns, "feed")
         out = out.select(*columns)

@@ -17,7 +17,8 @@ from cohortforge.functions.concepts import match_concept
 from cohortforge.functions.concepts import tag_concepts as _tag
 from cohortforge.functions.rules import period_from_year
 from cohortforge.plans import audits, incremental, models, outcomes, phenotypes, staging, studies, t2d
-from cohortforge.session import run_dir, shared_dir
+from cohortforge.session import run_dir
+from cohortforge.sources.extracts import file_catalog, relative_path
 from cohortforge.sources.sinks import replace_table
 from cohortforge.sources.tables import Tables
 
@@ -72,13 +73,13 @@ def concept_match(spark: SparkSession, folder: str) -> DataFrame:
 def concept_match_table(spark: SparkSession, folder: str, table: str = "renal_dx_rows") -> DataFrame:
     """Diagnoses matching renal failure by name or code (OR logic), as a named table.
 
-    Replaces the catalog table ``table`` (stored under the shared checkpoint
-    folder) with the matched rows and returns it.
+    The matched rows replace what the SQL name ``table`` showed before (see
+    ``replace_table``), and are returned.
     """
     t = Tables(spark, folder)
     spec = [t.concepts["renal_dx_name"], t.concepts["renal_dx_code"]]
     rows = match_concept(t.diagnoses, spec, "renal_dx", logic="OR")
-    replace_table(rows, table, path=f"{shared_dir(spark)}/tables/{table}")
+    replace_table(rows, table)
     return spark.table(table)
 
 
@@ -382,7 +383,7 @@ def ckd_stages(spark: SparkSession, folder: str) -> DataFrame:
 def egfr_slope(spark: SparkSession, folder: str) -> DataFrame:
     """Yearly eGFR change per patient, by least squares."""
     t = Tables(spark, folder)
-    return phenotypes.egfr_slope(phenotypes.egfr_readings(t.vitals, t.labs, t.demographics, t.concepts))
+    return phenotypes.egfr_slope(t.vitals, t.labs, t.demographics, t.concepts)
 
 
 def phenotype_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -417,6 +418,11 @@ def delivery_file_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return audits.delivery_file_catalog(Tables(spark, folder))
 
 
+def extract_file_listing(spark: SparkSession, folder: str) -> DataFrame:
+    """Path, size and time of every file of an extract folder, without reading any."""
+    return file_catalog(spark, folder).withColumn("path", relative_path(F.col("path"), folder))
+
+
 def result_parse_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Numeric, censored, other and empty results per measurement concept."""
     t = Tables(spark, folder)

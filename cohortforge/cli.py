@@ -109,12 +109,13 @@ def _cmd_visit_cohorts(t, a):
 def _cmd_extract(t, a):
     end = studies.MEASUREMENT_END_AS_WRITTEN if a.as_written else studies.MEASUREMENT_END_EXCLUSIVE
     c = t.concepts
-    bmi = studies.measurement_extract_phy(t.subjects, t.vitals, c["bmi_phy"], end=end,
+    vitals, labs = staging.read_typed_feeds(t.spark, a.typed) if a.typed else (t.vitals, t.labs)
+    bmi = studies.measurement_extract_phy(t.subjects, vitals, c["bmi_phy"], end=end,
                                           end_inclusive=a.as_written)
     _w.write_csv(bmi, a.out_bmi, header=True)
     for out, phy, lab in ((a.out_hba1c, "hba1c_phy", "hba1c_lab"),
                           (a.out_glucose, "glucose_phy", "glucose_lab")):
-        _w.write_csv(studies.measurement_extract_combined(t.subjects, t.vitals, t.labs, c[phy], c[lab],
+        _w.write_csv(studies.measurement_extract_combined(t.subjects, vitals, labs, c[phy], c[lab],
                                                           end=end, end_inclusive=a.as_written),
                      out, header=True)
 
@@ -178,8 +179,8 @@ def _cmd_items(t, a):
 
 
 def _cmd_typed(t, a):
-    _w.write_table(staging.vitals_typed(t.vitals), f"{a.out}/vitals_typed")
-    _w.write_table(staging.labs_typed(t.labs), f"{a.out}/labs_typed")
+    staging.write_by_year(staging.vitals_typed(t.vitals), f"{a.out}/vitals_typed", mode=_w.mode)
+    staging.write_by_year(staging.labs_typed(t.labs), f"{a.out}/labs_typed", mode=_w.mode)
 
 
 def _cmd_dedupe(t, a):
@@ -263,6 +264,8 @@ def parser() -> argparse.ArgumentParser:
             s.add_argument("--manifest", action="append", required=True, metavar="FEED=PATH",
                            help="file listing the extract files of a feed (Phy, Lab, Med, Dia or Enc), "
                                 "whose table is written to the --tables folder")
+        if name == "measurement-extract":
+            s.add_argument("--typed", help="folder of the typed-feeds command: only the window's years are read")
         if name == "match":
             s.add_argument("--feed", required=True, choices=tuple(FEED_TABLES))
             s.add_argument("--logic", default="AND", choices=("AND", "OR"))

@@ -93,7 +93,10 @@ def delivery_file_catalog(tables: Tables) -> DataFrame:
 
 
 def result_parse_audit(vitals: DataFrame, labs: DataFrame, concepts: ConceptCatalog) -> DataFrame:
-    """Per measurement concept: results that are numeric, censored, other text or empty."""
+    """Per measurement concept: results that are numeric, censored, other text or empty.
+
+    A concept that matches nothing has a row of zeros.
+    """
     parts = []
     for code, df in (("Phy", vitals), ("Lab", labs)):
         feed_concepts = [concepts[n] for n in concepts.names(code)]
@@ -107,10 +110,13 @@ def result_parse_audit(vitals: DataFrame, labs: DataFrame, concepts: ConceptCata
     numeric = F.coalesce(r.rlike(NUMBER_PATTERN), F.lit(False))
     empty = is_blank(r)
     censored = ~numeric & ~empty & F.coalesce(F.ltrim(r).rlike(r"^\s*[<>]"), F.lit(False))
-    return (rows.groupBy("concept")
-            .agg(F.count(F.lit(1)).alias("rows"), F.count_if(numeric).alias("numeric"),
-                 F.count_if(censored).alias("censored"), F.count_if(empty).alias("empty"),
-                 F.count_if(~numeric & ~censored & ~empty).alias("other")))
+    counts = (rows.groupBy("concept")
+              .agg(F.count(F.lit(1)).alias("rows"), F.count_if(numeric).alias("numeric"),
+                   F.count_if(censored).alias("censored"), F.count_if(empty).alias("empty"),
+                   F.count_if(~numeric & ~censored & ~empty).alias("other")))
+    names = sorted({*concepts.names("Phy"), *concepts.names("Lab")})
+    listed = vitals.sparkSession.createDataFrame([(n,) for n in names], "concept string")
+    return listed.join(counts, "concept", "left").fillna(0)
 
 
 def unparsed_dates(tables: Tables) -> DataFrame:
@@ -282,11 +288,11 @@ r AS (SELECT concept, Result FROM ({_matches_sql('vitals', 'Phy', 'Concept_Name'
 c AS (SELECT concept, coalesce(regexp_full_match(Result, '{_d._NUM}'), false) AS num,
         (Result IS NULL OR regexp_full_match(Result, '\\s*')) AS emp,
         coalesce(regexp_matches(Result, '^\\s*[<>]'), false) AS cen FROM r)
-SELECT concept, count(*) AS rows, count(*) FILTER (WHERE num) AS numeric,
+SELECT concept, count(emp) AS rows, count(*) FILTER (WHERE num) AS numeric,
   count(*) FILTER (WHERE NOT num AND NOT emp AND cen) AS censored,
   count(*) FILTER (WHERE emp) AS empty,
   count(*) FILTER (WHERE NOT num AND NOT emp AND NOT cen) AS other
-FROM c GROUP BY concept
+FROM (SELECT DISTINCT concept FROM ct WHERE feed IN ('Phy', 'Lab')) LEFT JOIN c USING (concept) GROUP BY concept
 """
 
 _FEED_MATCH_COLUMNS = (("Phy", "vitals", "Concept_Name"), ("Lab", "labs", "Group_Id"),

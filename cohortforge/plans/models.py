@@ -157,7 +157,8 @@ def t2d_status_classifier(cohort_rows: DataFrame, chart_reviews: DataFrame,
     Reviewed patients with a usable label are scored by a model fitted on the
     other folds (folds by patient hash), so no score comes from a model that
     saw its label; everyone else by the model fitted on all labels, which is
-    written to ``model_path`` when given.
+    written to ``model_path`` when given.  Where all labels agree the same holds;
+    without any label every score is 0 and no model is written.
     """
     features = pooled_evidence(cohort_rows)
     labels = (chart_reviews.where(F.col("Diabetes_Status") != UNUSABLE_STATUS)
@@ -170,33 +171,30 @@ def t2d_status_classifier(cohort_rows: DataFrame, chart_reviews: DataFrame,
     labelled = data.where(F.col("label").isNotNull()).persist()
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg,
                             elasticNetParam=0.0, standardization=True, maxIter=100)
-    n_classes = labelled.select("label").distinct().count()
 
     def p_of(df):
         return df.select("EMPI", vector_to_array("probability")[1].alias("p_t2d"))
 
-    if n_classes < 2:
-        # One label only: every score is the observed share of positives.
-        share = labelled.agg(F.avg("label")).first()[0]
-        share = 0.0 if share is None else float(share)
-        scored = data.select("EMPI", F.lit(share).alias("p_t2d"))
-    else:
-        def fit(fold):
-            if fold is None:
-                full = lr.fit(labelled)
-                if model_path:
-                    full.write().overwrite().save(model_path)
-                return p_of(full.transform(data.where(F.col("label").isNull())))
-            train = labelled.where(F.col("fold") != fold)
-            test = labelled.where(F.col("fold") == fold)
-            if train.select("label").distinct().count() < 2:
-                share = train.agg(F.avg("label")).first()[0] or 0.0
-                return test.select("EMPI", F.lit(float(share)).alias("p_t2d"))
-            return p_of(lr.fit(train).transform(test))
-        parts = _parallel(fit, [None, *range(FOLDS)])
-        scored = parts[0]
-        for part in parts[1:]:
-            scored = scored.unionByName(part)
+    def fit(fold):
+        if fold is None:
+            rest = data.where(F.col("label").isNull())
+            if labelled.isEmpty():
+                return rest.select("EMPI", F.lit(0.0).alias("p_t2d"))
+            full = lr.fit(labelled)
+            if model_path:
+                full.write().overwrite().save(model_path)
+            return p_of(full.transform(rest))
+        train = labelled.where(F.col("fold") != fold)
+        test = labelled.where(F.col("fold") == fold)
+        if train.select("label").distinct().count() < 2:
+            # The other folds agree on one label, or have none: their share of positives is the score.
+            share = train.agg(F.avg("label")).first()[0] or 0.0
+            return test.select("EMPI", F.lit(float(share)).alias("p_t2d"))
+        return p_of(lr.fit(train).transform(test))
+    parts = _parallel(fit, [None, *range(FOLDS)])
+    scored = parts[0]
+    for part in parts[1:]:
+        scored = scored.unionByName(part)
     return scored.select("EMPI", F.col("p_t2d").cast("double"),
                          (F.col("p_t2d") >= 0.5).alias("predicted"))
 

@@ -8,6 +8,7 @@ pivot that aggregates twice or a window over a patient's raw rows.
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,7 @@ from cohortforge.functions import duck_rules as _d
 from cohortforge.functions.concepts import Concept
 from cohortforge.functions.rules import (blank_to_null, label_from_path, parse_event_date,
                                          parse_number, period_from_year)
+from cohortforge.plans.staging import YEAR
 
 # Statistics of a BMI trajectory, in output order within a period.
 TRAJECTORY_STATS = ("Max", "Mean", "Min", "Nobs", "SD")
@@ -179,10 +181,19 @@ def clinic_aliases(term_table: DataFrame, concept: str = "listed_clinics") -> Da
 
 # ---------------------------------------------------------------- measurement extracts
 
-def _window(date, start: str, end: str, end_inclusive: bool):
-    lo = F.lit(start).cast("timestamp_ntz")
-    hi = F.lit(end).cast("timestamp_ntz")
-    return (date >= lo) & ((date <= hi) if end_inclusive else (date < hi))
+def _in_window(feed: DataFrame, date_column: str, start: str, end: str, end_inclusive: bool) -> DataFrame:
+    """The rows of a feed in a time window, with their parsed date as ``_date``.
+
+    Text dates are parsed.  A typed feed has its dates parsed already; if it is stored by year,
+    only the window's years are read.
+    """
+    typed = dict(feed.dtypes)[date_column] == "timestamp_ntz"
+    if YEAR in feed.columns:
+        last = datetime.fromisoformat(end) - (timedelta(0) if end_inclusive else timedelta.resolution)
+        feed = feed.where(F.col(YEAR).between(datetime.fromisoformat(start).year, last.year))
+    rows = feed.withColumn("_date", F.col(date_column) if typed else parse_event_date(date_column))
+    lo, hi = F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")
+    return rows.where((F.col("_date") >= lo) & ((F.col("_date") <= hi) if end_inclusive else (F.col("_date") < hi)))
 
 
 def _cohort_pairs(subjects: DataFrame) -> DataFrame:
@@ -211,11 +222,8 @@ def measurement_extract_phy(subjects: DataFrame, vitals: DataFrame, concept: Con
     Cohort members without readings appear once with NULL reading columns;
     patients outside the cohort never appear.
     """
-    date = parse_event_date("Date")
     b = blank_to_null
-    readings = (vitals.where(concept.filter())
-                .withColumn("_date", date)
-                .where(_window(F.col("_date"), start, end, end_inclusive))
+    readings = (_in_window(vitals.where(concept.filter()), "Date", start, end, end_inclusive)
                 .select("EMPI", F.col("_date").alias("Date"),
                         *[b(c).alias(c) for c in PHY_EXTRACT_COLUMNS[3:10]],
                         F.lit("Phy").alias("DataSource")))
@@ -232,19 +240,15 @@ def measurement_extract_combined(subjects: DataFrame, vitals: DataFrame, labs: D
     lab_only = ("Group_Id", "Test_Id", "Test_Description", "Test_Status", "Abnormal_Flag",
                 "Specimen_Type", "Correction_Flag", "Result_Text", "Reference_Range")
     null = F.lit(None).cast("string")
-    vit = (vitals.where(phy.filter())
-           .withColumn("Date", parse_event_date("Date"))
-           .where(_window(F.col("Date"), start, end, end_inclusive))
-           .select("EMPI", "Date", b("Concept_Name").alias("Concept_Name"),
+    vit = (_in_window(vitals.where(phy.filter()), "Date", start, end, end_inclusive)
+           .select("EMPI", F.col("_date").alias("Date"), b("Concept_Name").alias("Concept_Name"),
                    b("Code_Type").alias("Code_Type"),
                    *[null.alias(c) for c in lab_only],
                    *[b(c).alias(c) for c in ("Clinic", "Result", "Units", "Encounter_number",
                                              "Inpatient_Outpatient")],
                    F.lit("Phy").alias("DataSource")))
-    lb = (labs.where(lab.filter())
-          .withColumn("Date", parse_event_date("Seq_Date_Time"))
-          .where(_window(F.col("Date"), start, end, end_inclusive))
-          .select("EMPI", "Date", null.alias("Concept_Name"), null.alias("Code_Type"),
+    lb = (_in_window(labs.where(lab.filter()), "Seq_Date_Time", start, end, end_inclusive)
+          .select("EMPI", F.col("_date").alias("Date"), null.alias("Concept_Name"), null.alias("Code_Type"),
                   *[b(c).alias(c) for c in lab_only],
                   b("Clinic").alias("Clinic"), b("Result").alias("Result"),
                   b("Reference_Units").alias("Units"),

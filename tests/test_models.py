@@ -129,3 +129,22 @@ def test_approximate_counts_and_percentiles(spark):
         for q, est_q in ((0.05, r.p05), (0.5, r.p50), (0.95, r.p95)):
             assert (v <= est_q).sum() >= (q - 0.01) * len(v)
             assert (v >= est_q).sum() >= (1 - q - 0.01) * len(v)
+
+
+def test_classifier_with_one_label_or_none(spark, scratch_dir):
+    """Made-up patients whose reviews all agree, then without any review."""
+    from pyspark.ml.classification import LogisticRegressionModel
+
+    cohort = spark.createDataFrame(
+        [(f"{i:09d}", 7.0 + i % 3, 1, 0, 1, 0, 1, 1, 0, 0, 2.0) for i in range(40)],
+        "EMPI string, HbA1c_max double, HbA1c_count int, T1DRx_count int, T2DRx_count int, T1DDx_count int, "
+        "T2DDx_count int, PhyscnDia_sum int, Rxout int, Dxout int, rT2Dcase double")
+    reviews = cohort.where("EMPI < '000000020'").selectExpr("EMPI", "'Type 2 diabetes' AS Diabetes_Status")
+    path = f"{scratch_dir}/model"
+    rows = models.t2d_status_classifier(cohort, reviews, model_path=path).collect()
+    assert len(rows) == 40 and all(r["p_t2d"] == 1.0 and r["predicted"] for r in rows)
+    assert LogisticRegressionModel.load(path).numFeatures == len(models.CLASSIFIER_FEATURES)
+    # A single reviewed patient is scored by a model without any label, not by their own.
+    one = models.t2d_status_classifier(cohort, reviews.limit(1)).collect()
+    assert sorted(r["p_t2d"] for r in one)[:2] == [0.0, 1.0]
+    assert {r["p_t2d"] for r in models.t2d_status_classifier(cohort, reviews.limit(0)).collect()} == {0.0}

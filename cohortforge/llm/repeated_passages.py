@@ -24,10 +24,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortforge.llm.word_arrays import hashed_texts, window_hashes
+from cohortforge.session import run_dir
 
 WINDOW = 50
 PREFIX = 25
-# Places of one prefix that are sorted in one task; prefixes with more places grow.
+# Windows under one prefix that are sorted in one task; prefixes with more places grow.
 GROUP_PLACES = 4_000
 # Suffixes sorted at once.
 BATCH_SUFFIXES = 40_000
@@ -57,20 +58,26 @@ def _each_text(batch: pa.RecordBatch, text: str) -> Iterator[tuple[int, np.ndarr
 
 
 def _find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(prefix, id, row) of the anchors of every text; row tells texts with one id apart."""
+    """(prefix, id, row, windows) of the anchors of every text, with the number of windows each stands for.
+
+    ``row`` tells texts with one id apart.
+    """
     for batch in batches:
         ids, rows = batch.column("id").to_numpy(), batch.column("row").to_numpy()
-        found, owner = [], []
+        found, owner, windows = [], [], []
         for i, words in _each_text(batch, "text"):
             if len(words) >= WINDOW:
                 prefixes = window_hashes(words, PREFIX)
-                anchors = np.unique(prefixes[np.unique(_anchors(prefixes, len(words) - WINDOW + 1, WINDOW - PREFIX + 1))])
+                anchors, counts = np.unique(prefixes[_anchors(prefixes, len(words) - WINDOW + 1, WINDOW - PREFIX + 1)],
+                                            return_counts=True)
                 found.append(anchors)
+                windows.append(counts)
                 owner.append(np.full(len(anchors), i))
         if found:
             at = np.concatenate(owner)
-            yield pa.RecordBatch.from_arrays([_signed(np.concatenate(found)), pa.array(ids[at]), pa.array(rows[at])],
-                                             ["prefix", "id", "row"])
+            yield pa.RecordBatch.from_arrays([_signed(np.concatenate(found)), pa.array(ids[at]), pa.array(rows[at]),
+                                              pa.array(np.concatenate(windows).astype(np.int64))],
+                                             ["prefix", "id", "row", "windows"])
 
 
 def _cut_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,24 +189,38 @@ def _row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
-def repeated_stretches(docs: DataFrame) -> DataFrame:
+def _keyed(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", _row_key().alias("row"))
+
+
+def repeated_stretches(keyed: DataFrame) -> DataFrame:
     """(row, found): per document the word stretches that earlier documents hold too.
 
     ``row`` is the hash of id and text; ``found`` lists start and end of stretches, which may
     overlap.  Documents without a repeat have no row.
+
+    Anchors are kept on shared storage, by column: ids and rows repeat and take little room there.
     """
-    texts = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), _row_key().alias("row"), "text")
-    anchors = texts.mapInArrow(_find_anchors, "prefix long, id long, row long").checkpoint()
-    groups = (anchors.groupBy("prefix").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count("*").alias("places"))
+    ident = F.coalesce("doc_id", F.lit(NO_ID)).alias("id")
+    path = f"{run_dir(keyed.sparkSession, 'passages')}/anchors"
+    (keyed.select(ident, "row", "text").mapInArrow(_find_anchors, "prefix long, id long, row long, windows long")
+     .write.parquet(path))
+    anchors = keyed.sparkSession.read.parquet(path)
+    groups = (anchors.groupBy("prefix").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.sum("windows").alias("places"))
               .where("low < high").select("prefix", (F.col("places") > GROUP_PLACES).alias("wide")))
     per_row = (anchors.join(groups, "prefix").groupBy("row").agg(
         F.collect_set(F.when(~F.col("wide"), F.col("prefix"))).alias("shared"),
         F.collect_set(F.when(F.col("wide"), F.col("prefix"))).alias("wide")))
-    suffixes = (texts.join(per_row, "row").mapInArrow(
-        _cut_suffixes, "prefix long, id long, row long, start long, words binary").checkpoint())
-    trees = (suffixes.where("words IS NOT NULL").repartition("prefix").sortWithinPartitions("prefix")
+
+    def suffixes(shared: Column, wide: Column) -> DataFrame:
+        wanted = per_row.select("row", shared.alias("shared"), wide.alias("wide")).where("size(shared) + size(wide) > 0")
+        return keyed.join(wanted, "row").select(ident, "row", "text", "shared", "wide").mapInArrow(
+            _cut_suffixes, "prefix long, id long, row long, start long, words binary")
+
+    none = F.array().cast("array<long>")
+    trees = (suffixes(F.col("shared"), none).repartition("prefix").sortWithinPartitions("prefix")
              .mapInArrow(_sort_suffixes, "row long, start long, end long"))
-    grown = suffixes.where("words IS NULL").select("prefix", "id", "row", "start")
+    grown = suffixes(none, F.col("wide")).select("prefix", "id", "row", "start")
     first = grown.groupBy("prefix").agg(F.min("id").alias("first"))
     nodes = (grown.join(first, "prefix").where("id > first")
              .select("row", "start", (F.col("start") + WINDOW).alias("end")))
@@ -213,7 +234,11 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     ``kept`` (the words left, joined by one space) and ``kept_sha256``, one row per input row.
     Null texts have no words.  Repeated rows, and texts that share an id, are never earlier
     than each other; a missing id comes after all others.
+
+    Texts are dealt out by row once: finding stretches and dropping them are parts of one
+    query and read the same shuffled texts.
     """
-    joined = docs.select("doc_id", "text", _row_key().alias("row")).join(repeated_stretches(docs), "row", "left")
+    keyed = _keyed(docs)
+    joined = keyed.join(repeated_stretches(keyed), "row", "left")
     return joined.select("doc_id", "text", "found").mapInArrow(
         _drop_stretches, "doc_id long, n_words long, n_removed long, kept string, kept_sha256 string")

@@ -30,6 +30,8 @@ WINDOW = 50
 PREFIX = 25
 # Windows under one prefix that are sorted in one task; prefixes with more places grow.
 GROUP_PLACES = 4_000
+# Windows at most in one piece of a run under a prefix that has grown to the whole window.
+PIECE = 1_024
 # Suffixes sorted at once.
 BATCH_SUFFIXES = 40_000
 NO_ID = 2 ** 63 - 1
@@ -81,17 +83,18 @@ def _find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _cut_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of windows around shared anchors: (prefix, id, row, start, words).
+    """Runs of windows around shared anchors: (prefix, id, row, start, words, windows).
 
     ``words`` holds 32 bits of every word's hash, then 32 of every window's, which tell apart
-    windows whose words happen to agree.  Where the prefix has grown to the whole window, each
-    window is a row of its own without words, under its own hash.
+    windows whose words happen to agree.  Where the prefix has grown to the whole window,
+    ``windows`` holds the hashes of the run's windows instead, and ``prefix`` is a hash of them
+    all, so copies of a passage bring equal rows.  Such runs are cut into pieces of equal length.
     """
-    names = ["prefix", "id", "row", "start", "words"]
+    names = ["prefix", "id", "row", "start", "words", "windows"]
     for batch in batches:
         ids, rows = batch.column("id").to_numpy(), batch.column("row").to_numpy()
         shared, wide = batch.column("shared"), batch.column("wide")
-        out: list[list] = [[], [], [], [], []]
+        out: list[list] = [[], [], [], [], [], []]
         for i, words in _each_text(batch, "text"):
             prefixes = window_hashes(words, PREFIX)
             anchors = prefixes[_anchors(prefixes, len(words) - WINDOW + 1, WINDOW - PREFIX + 1)]
@@ -104,19 +107,21 @@ def _cut_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                     out[0].append(anchors[start:start + 1])
                     out[3].append([start])
                     out[4].append(short_words[start:end + WINDOW - 1].tobytes() + short_windows[start:end].tobytes())
+                    out[5].append(None)
+                    out[1].append([ids[i]])
+                    out[2].append([rows[i]])
+                for at in range(start, end, PIECE) if grown[start] else ():
+                    piece = windows[at:min(at + PIECE, end)]
+                    out[0].append(window_hashes(piece, len(piece)))
+                    out[3].append([at])
+                    out[4].append(None)
+                    out[5].append(piece.view(np.int64))
                     out[1].append([ids[i]])
                     out[2].append([rows[i]])
-            if grown.any():
-                starts = np.flatnonzero(grown)
-                out[0].append(windows[starts])
-                out[3].append(starts)
-                out[4] += [None] * len(starts)
-                out[1].append(np.full(len(starts), ids[i]))
-                out[2].append(np.full(len(starts), rows[i]))
         if out[0]:
             yield pa.RecordBatch.from_arrays(
                 [_signed(np.concatenate(out[0])), *[pa.array(np.concatenate(c).astype(np.int64)) for c in out[1:4]],
-                 pa.array(out[4], pa.binary())], names)
+                 pa.array(out[4], pa.binary()), pa.array(out[5], pa.list_(pa.int64()))], names)
 
 
 def _subtree(segments: pa.Table) -> pa.RecordBatch:
@@ -215,18 +220,33 @@ def repeated_stretches(keyed: DataFrame) -> DataFrame:
     def suffixes(shared: Column, wide: Column) -> DataFrame:
         wanted = per_row.select("row", shared.alias("shared"), wide.alias("wide")).where("size(shared) + size(wide) > 0")
         return keyed.join(wanted, "row").select(ident, "row", "text", "shared", "wide").mapInArrow(
-            _cut_suffixes, "prefix long, id long, row long, start long, words binary")
+            _cut_suffixes, "prefix long, id long, row long, start long, words binary, windows array<long>")
 
     none = F.array().cast("array<long>")
-    trees = (suffixes(F.col("shared"), none).repartition("prefix").sortWithinPartitions("prefix")
+    trees = (suffixes(F.col("shared"), none).drop("windows").repartition("prefix").sortWithinPartitions("prefix")
              .mapInArrow(_sort_suffixes, "row long, start long, end long"))
-    grown = suffixes(none, F.col("wide")).select("prefix", "id", "row", "start")
-    first = grown.groupBy("prefix").agg(F.min("id").alias("first"))
-    nodes = (grown.join(first, "prefix").where("id > first")
-             .select("row", "start", (F.col("start") + WINDOW).alias("end")))
+    nodes = _common_stretches(suffixes(none, F.col("wide")))
     return trees.unionByName(nodes).groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("found"))
 
 
+def _common_stretches(grown: DataFrame) -> DataFrame:
+    """(row, start, end) of the repeated stretches in runs whose windows are groups of their own.
+
+    Equal runs are combined before they are shuffled, and the smallest id of each window is
+    looked up once for all of them; a document then brings one row per run, not per window.
+    """
+    runs = grown.groupBy("prefix").agg(F.min("id").alias("id"), F.first("windows").alias("windows"))
+    windows = runs.select("prefix", "id", F.posexplode("windows").alias("at", "window"))
+    lowest = windows.groupBy("window").agg(F.min("id").alias("first"))
+    firsts = (windows.join(lowest, "window").groupBy("prefix")
+              .agg(F.transform(F.array_sort(F.collect_list(F.struct("at", "first"))), lambda x: x["first"]).alias("firsts")))
+    found = grown.select("prefix", "id", "row", "start").join(firsts, "prefix").withColumn("all", F.expr("forall(firsts, x -> x < id)"))
+    whole = F.array(F.struct(F.col("start"), (F.col("start") + F.size("firsts") - 1 + WINDOW).alias("end")))
+    single = F.expr(f"""filter(transform(firsts, (x, i) -> if(x < id, named_struct('start', start + i, 'end', start + i + {WINDOW}), null)),
+                        x -> x IS NOT NULL)""")
+    return found.select("row", F.explode(F.when(F.col("all"), whole).otherwise(single)).alias("x")).select("row", "x.start", "x.end")
+
+
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """Drop every word inside a 50-word window that also starts in a document with a smaller id.
 

@@ -240,11 +240,15 @@ def _common_stretches(grown: DataFrame) -> DataFrame:
     lowest = windows.groupBy("window").agg(F.min("id").alias("first"))
     firsts = (windows.join(lowest, "window").groupBy("prefix")
               .agg(F.transform(F.array_sort(F.collect_list(F.struct("at", "first"))), lambda x: x["first"]).alias("firsts")))
-    found = grown.select("prefix", "id", "row", "start").join(firsts, "prefix").withColumn("all", F.expr("forall(firsts, x -> x < id)"))
-    whole = F.array(F.struct(F.col("start"), (F.col("start") + F.size("firsts") - 1 + WINDOW).alias("end")))
-    single = F.expr(f"""filter(transform(firsts, (x, i) -> if(x < id, named_struct('start', start + i, 'end', start + i + {WINDOW}), null)),
-                        x -> x IS NOT NULL)""")
-    return found.select("row", F.explode(F.when(F.col("all"), whole).otherwise(single)).alias("x")).select("row", "x.start", "x.end")
+    found = grown.select("prefix", "id", "row", "start").join(firsts, "prefix")
+    # Neighbouring repeated windows are one stretch: it begins, and ends, where the next one is no repeat.
+    found = (found.withColumn("begins", F.expr("""filter(sequence(0, size(firsts) - 1),
+                 i -> firsts[i] < id AND (i = 0 OR get(firsts, i - 1) >= id))"""))
+             .withColumn("ends", F.expr("""filter(sequence(0, size(firsts) - 1),
+                 i -> firsts[i] < id AND (i = size(firsts) - 1 OR get(firsts, i + 1) >= id))""")))
+    stretches = F.zip_with("begins", "ends", lambda b, e: F.struct(
+        (F.col("start") + b).alias("start"), (F.col("start") + e + WINDOW).alias("end")))
+    return found.select("row", F.explode(stretches).alias("x")).select("row", "x.start", "x.end")
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:

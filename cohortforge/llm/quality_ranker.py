@@ -17,6 +17,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortforge.llm.sampling import first_by_hash
 from cohortforge.llm.text_measures import with_measures
 
 CUT = 0.3
@@ -48,27 +49,30 @@ def raw_score(weights: list[float]) -> Column:
     return sum((F.get("features", F.lit(i)) * w for i, w in enumerate(weights)), F.lit(0.0))
 
 
-def _sample(labelled: DataFrame, good: int) -> DataFrame:
-    """Numbered documents of one label: the first by a hash of the id, up to the limit."""
-    chosen = (labelled.where(F.col("good") == good).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_PER_LABEL))
-    order = Window.orderBy(F.xxhash64("doc_id"), "doc_id")  # over SAMPLE_PER_LABEL rows at most
+def _sample(labelled: DataFrame, good: int, total: int, limit: int) -> DataFrame:
+    """Numbered documents of one label, of which there are ``total``: the first by a hash of the id, up to the limit."""
+    chosen = first_by_hash(labelled.where(F.col("good") == good), limit, total, "doc_id")
+    order = Window.orderBy(F.xxhash64("doc_id"), "doc_id")  # over ``limit`` rows at most
     return chosen.select("features", (F.row_number().over(order) - 1).alias("n"))
 
 
-def fit_scores(labelled: DataFrame) -> tuple[list[float], float]:
+def fit_scores(labelled: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> tuple[list[float], float]:
     """Weights and cut of the score, from rows of ``doc_id``, ``features`` and ``good`` (0 or 1).
 
     Every sampled poor document is set against PAIRS sampled good ones, every other pair the
-    other way round.  If only one label occurs there is nothing to prefer: all documents
-    then score alike.
+    other way round.  At most ``per_label`` documents of each label are sampled; repeated rows
+    count as often as they occur.  If only one label occurs there is nothing to prefer: all
+    documents then get that label.  Without labels all score CUT.
     """
-    shares = labelled.agg(F.avg(1.0 - F.col("good")), F.count_if(F.col("good") == 1)).first()
-    if shares[0] is None or shares[0] in (0.0, 1.0):
+    shares = labelled.agg(F.avg(1.0 - F.col("good")), F.count_if(F.col("good") == 1), F.count_if(F.col("good") == 0)).first()
+    if shares[0] is None:
         return [], 0.0
-    n_good = min(shares[1], SAMPLE_PER_LABEL)
-    poor = _sample(labelled, 0).withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(PAIRS - 1))))
+    if shares[0] in (0.0, 1.0):
+        return [], 60.0 * shares[0] - 30.0
+    n_good = min(shares[1], per_label)
+    poor = _sample(labelled, 0, shares[2], per_label).withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(PAIRS - 1))))
     pairs = (poor.withColumn("n", F.pmod(F.col("n") * PAIRS + F.col("turn"), F.lit(n_good)))
-             .join(_sample(labelled, 1).select("n", F.col("features").alias("better")), "n")
+             .join(_sample(labelled, 1, shares[1], per_label).select("n", F.col("features").alias("better")), "n")
              .withColumn("sign", F.when(F.col("turn") % 2 == 0, 1.0).otherwise(-1.0)))
     rows = pairs.select((F.col("sign") > 0).cast("double").alias("label"), "sign", F.zip_with(
         "better", "features", lambda a, b: a - b).alias("gap")).select(

@@ -16,6 +16,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortforge.llm.sampling import first_by_hash
 from cohortforge.llm.text_measures import words_of
 
 # Kind -> pattern, in the order that breaks ties between spans with one start.  A match of
@@ -50,8 +51,7 @@ def labelled_samples(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> Data
     The sample is the first ``documents`` by a hash of the id.  Digests are written in the
     alphabets keys come in: base 64, capitals with digits, and hexadecimal.
     """
-    some = (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-            .orderBy(F.xxhash64("doc_id"), "text").limit(documents))
+    some = first_by_hash(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), documents, docs.count(), "text")
     digest = F.sha2("text", 256)
     base64 = F.base64(F.unhex(digest))
     random = F.array(base64, F.upper(F.regexp_replace(base64, "[^A-Za-z0-9]", "")), digest)

@@ -8,6 +8,8 @@ collected to the driver.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,11 +18,12 @@ from cohortforge.functions.concepts import concept_term_table as _term_table
 from cohortforge.functions.concepts import match_concept
 from cohortforge.functions.concepts import tag_concepts as _tag
 from cohortforge.functions.rules import period_from_year
-from cohortforge.plans import audits, incremental, models, outcomes, phenotypes, staging, studies, t2d
+from cohortforge.plans import (audits, epidemiology, incremental, models, outcomes, phenotypes, staging, studies, t2d,
+                               timeline)
 from cohortforge.session import run_dir
 from cohortforge.sources.extracts import file_catalog, relative_path
 from cohortforge.sources.sinks import replace_table
-from cohortforge.sources.tables import Tables
+from cohortforge.sources.tables import FEED_TABLES, Tables
 
 # ---------------------------------------------------------------- staging
 
@@ -335,6 +338,65 @@ def study_analysis_panel(spark: SparkSession, folder: str) -> DataFrame:
         studies.variable_period_summary(t.variable_values), studies.questionnaire_variable_summary(t.study_variables))
 
 
+def baseline_characteristics(spark: SparkSession, folder: str) -> DataFrame:
+    """The cohort at its glucose baseline by diabetes status: the study's first results table."""
+    return epidemiology.baseline_characteristics(study_analysis_panel(spark, folder))
+
+
+def diagnosis_associations(spark: SparkSession, folder: str) -> DataFrame:
+    """Every diagnosis's association with type 2 diabetes, adjusted for gender and birth decade."""
+    t = Tables(spark, folder)
+    return epidemiology.diagnosis_associations(t.diagnoses, t.demographics, _t2d_cohort_rows(t))
+
+
+def t2d_risk_factors(spark: SparkSession, folder: str) -> DataFrame:
+    """Hazard ratios of age, sex, BMI and glucose at baseline for new type 2 diabetes."""
+    t = Tables(spark, folder)
+    return epidemiology.hazard_ratios(spark, epidemiology.risk_table(
+        t2d_time_to_event(spark, folder), t.demographics, studies.variable_period_summary(t.variable_values),
+        studies.bmi_stats_long(t.vitals)))
+
+
+def t2d_matched_controls(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to four random comparable patients for every new type 2 diabetes case."""
+    return epidemiology.matched_controls(t2d_time_to_event(spark, folder), Tables(spark, folder).demographics)
+
+
+# ---------------------------------------------------------------- timelines
+
+
+def patient_timeline(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """All events of the five feeds once, as a table with one partition per year.
+
+    The table is written to ``path``, by default a new folder on the shared storage.
+    """
+    t = Tables(spark, folder)
+    path = path or f"{run_dir(spark, 'timeline')}/events"
+    staging.write_by_year(timeline.patient_timeline({code: t.feed(code) for code in FEED_TABLES}), path)
+    return spark.read.parquet(path).select(*timeline.TIMELINE_COLUMNS)
+
+
+def deidentified_release(spark: SparkSession, folder: str, secret: str | None = None, path: str | None = None) -> DataFrame:
+    """The cohort's timeline for sharing: coded patients, moved dates, capped ages, no rare texts.
+
+    Runs with the same ``secret`` give the same codes and dates; without one a new random secret
+    serves this run alone.  ``key``, which leads from codes back to patients, and ``found_ids``,
+    the texts that are patient ids, are written under ``path`` and must never be shared.
+    """
+    t = Tables(spark, folder)
+    path = path or run_dir(spark, "release-key")
+    timeline.release_key(t.subjects, secret or secrets.token_hex(32)).write.parquet(f"{path}/key")
+    key, events = spark.read.parquet(f"{path}/key"), patient_timeline(spark, folder)
+    timeline.ids_in_texts(events, key).write.parquet(f"{path}/found_ids")
+    return timeline.deidentified_release(events, key, t.demographics)
+
+
+def diabetes_drug_eras(spark: SparkSession, folder: str) -> DataFrame:
+    """Continuous treatment periods per patient and diabetes drug."""
+    t = Tables(spark, folder)
+    return timeline.drug_eras(t.medications, t.concepts["diabetes_rx"])
+
+
 # ---------------------------------------------------------------- phenotypes
 
 

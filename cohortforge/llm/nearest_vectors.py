@@ -33,8 +33,9 @@ BLOCK = 16_384
 SEED = 11
 # Vectors are levelled with others of up to so many times their length.
 BAND = 1.1
-# Longest vectors of a width that every query is compared with where lengths differ.
-LONGEST = 1024
+# Longest vectors of a width that every query is compared with where lengths differ.  Spark cuts
+# ranked rows before it shuffles them only up to 1,000 (spark.sql.optimizer.windowGroupLimitThreshold).
+LONGEST = 1000
 
 
 def _rotate(x: np.ndarray, table: int) -> np.ndarray:

@@ -1,7 +1,7 @@
 """Structured Streaming jobs: the incremental versions of the feed jobs.
 
 Delivered extract files land in a folder; each stream reads them with the file
-source (``max_files`` per micro-batch, in arrival order), keeps its aggregation
+source (``max_files`` per micro-batch, or all, in arrival order), keeps its aggregation
 state in the checkpoint, and writes every micro-batch through ``foreachBatch``
 into a :class:`~cohortforge.sources.sinks.KeyedTable` or an append table under a
 version named by the batch id.  A restarted query replays an unfinished batch
@@ -34,10 +34,17 @@ ALERT_SPAN_DAYS = 30
 EVIDENCE_KINDS = ("dx", "rx", "a1c")
 
 
-def read_landing(spark: SparkSession, path: str, schema, max_files: int = 1) -> DataFrame:
-    """A stream over Parquet extract files landing under ``path`` (one folder per delivery)."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
-            .parquet(f"{path.rstrip('/')}/*/*.parquet"))
+def read_landing(spark: SparkSession, path: str, schema, max_files: int | None = 1) -> DataFrame:
+    """A stream over Parquet extract files landing under ``path`` (one folder per delivery).
+
+    A micro-batch takes ``max_files`` files, or all that have landed when it is
+    None.  Every micro-batch costs some seconds however small it is, so a long
+    backlog is best taken at once.
+    """
+    reader = spark.readStream.schema(schema)
+    if max_files is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(f"{path.rstrip('/')}/*/*.parquet")
 
 
 def _start(df: DataFrame, handler, checkpoint: str, mode: str, available_now: bool,

@@ -152,18 +152,16 @@ def start_first_t2d_evidence(evidence: DataFrame, table: KeyedTable, checkpoint:
                         "evidence_rows")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = shape(batch)
+        table.upsert(shape(batch), version=batch_id)
         if changes_path:
-            changed = rows
-            if table.exists():
-                before = table.current(before=batch_id).select(
-                    "EMPI", F.col("first_date").alias("_d"), F.col("first_kind").alias("_k"))
-                changed = (rows.join(before, "EMPI", "left")
-                           .where(~F.col("first_date").eqNullSafe(F.col("_d"))
-                                  | ~F.col("first_kind").eqNullSafe(F.col("_k")))
-                           .drop("_d", "_k"))
+            # Read back what was written: using the batch twice would run its whole aggregation twice.
+            before = table.current(before=batch_id).select(
+                "EMPI", F.col("first_date").alias("_d"), F.col("first_kind").alias("_k"))
+            changed = (table.written(batch_id).join(before, "EMPI", "left")
+                       .where(~F.col("first_date").eqNullSafe(F.col("_d"))
+                              | ~F.col("first_kind").eqNullSafe(F.col("_k")))
+                       .drop("_d", "_k"))
             changed.write.mode("overwrite").parquet(f"{changes_path}/batch_id={batch_id}")
-        table.upsert(rows, version=batch_id)
     return _start(first, handle, checkpoint, "update", available_now)
 
 

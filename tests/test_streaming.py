@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
 
 from cohortforge.functions.concepts import Concept
 from cohortforge.sources.sinks import KeyedTable
@@ -135,3 +136,27 @@ def test_first_evidence_changes_are_logged_once(spark, scratch_dir):
                    (2, "2", dt.datetime(2019, 1, 1), "dx")]
     final = {r.EMPI: (r.first_kind, r.evidence_rows) for r in table.current().collect()}
     assert final == {"1": ("a1c", 3), "2": ("dx", 1)}
+
+
+def _counting(spark):
+    """A counter and a function that passes a text on and counts every call."""
+    calls = spark.sparkContext.accumulator(0)
+
+    def count(text):
+        calls.add(1)
+        return text
+    return calls, F.udf(count).asNondeterministic()
+
+
+def test_first_evidence_aggregates_every_batch_once(spark, scratch_dir):
+    schema = "EMPI string, date timestamp_ntz, rank int"
+    calls, count = _counting(spark)
+    land = os.path.join(scratch_dir, "land")
+    _land(spark, [("1", dt.datetime(2018, 1, 1), 0), ("2", dt.datetime(2018, 1, 2), 1)], schema, land, 0)
+    evidence = streams.read_landing(spark, land, schema).withColumn("EMPI", count("EMPI"))
+    table = KeyedTable(spark, os.path.join(scratch_dir, "out"), ["EMPI"])
+    changes = os.path.join(scratch_dir, "changes")
+    streams.run_until_done(streams.start_first_t2d_evidence(
+        evidence, table, os.path.join(scratch_dir, "ck"), available_now=True, changes_path=changes))
+    assert spark.read.parquet(changes).count() == 2
+    assert calls.value == 2

@@ -170,21 +170,38 @@ def start_first_t2d_evidence(evidence: DataFrame, table: KeyedTable, checkpoint:
 
 def start_lab_current_results(labs: DataFrame, table: KeyedTable, checkpoint: str,
                               available_now: bool = False) -> StreamingQuery:
-    """Current result per accession; a correction replaces its original whenever it arrives."""
+    """Current result per accession; a correction replaces its original whenever it arrives.
+
+    The table itself is the memory of the stream: every micro-batch is merged with the rows
+    its accessions had before it, so no copy of all results is held in the executors.  The
+    table also keeps each accession's distinct result texts (``result_texts``), which
+    ``versions`` counts.  A micro-batch reads the table once, so long backlogs are best taken
+    in few batches.
+    """
     cols = [c for c in labs.columns if c != "Accession"]
     is_c = F.coalesce(F.col("Correction_Flag") == "C", F.lit(False))
     order = F.struct(is_c.alias("c"), F.col("src_file"), F.col("src_line"))
     # NULL is one result text; a control character stands for it in the set.
     text = F.coalesce(F.col("Result"), F.lit("\u0000"))
-    per = (labs.groupBy("Accession")
-           .agg(F.max_by(F.struct(*cols), order).alias("_row"),
-                F.size(F.collect_set(text)).cast("bigint").alias("versions"),
-                F.max(is_c).alias("corrected")))
 
-    def shape(b):
-        return b.select("Accession", *[F.col("_row")[c].alias(c) for c in cols],
-                        "versions", "corrected")
-    return _start(per, _keyed_upsert(table, shape), checkpoint, "update", available_now)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = (batch.groupBy("Accession")
+                .agg(F.max_by(F.struct(order.alias("order"), *cols), order).alias("_row"),
+                     F.collect_set(text).alias("result_texts")))
+        if table.exists():
+            before = table.current(before=batch_id).select(
+                F.col("Accession").alias("_key"), F.struct(order.alias("order"), *cols).alias("_old"),
+                F.col("result_texts").alias("_texts"))
+            newer = F.col("_old").isNull() | (F.col("_row.order") >= F.col("_old.order"))
+            rows = (rows.join(before, F.col("Accession").eqNullSafe(F.col("_key")), "left")
+                    .select("Accession", F.when(newer, F.col("_row")).otherwise(F.col("_old")).alias("_row"),
+                            F.when(F.col("_texts").isNull(), F.col("result_texts"))
+                            .otherwise(F.array_union("_texts", "result_texts")).alias("result_texts")))
+        # A correction wins over all originals, so the current row tells whether there was one.
+        table.upsert(rows.select("Accession", *[F.col("_row")[c].alias(c) for c in cols],
+                                 F.size("result_texts").cast("bigint").alias("versions"),
+                                 F.col("_row.order.c").alias("corrected"), "result_texts"), version=batch_id)
+    return _start(labs, handle, checkpoint, "append", available_now)
 
 
 # ---------------------------------------------------------------- kidney alerts

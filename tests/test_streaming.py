@@ -160,3 +160,22 @@ def test_first_evidence_aggregates_every_batch_once(spark, scratch_dir):
         evidence, table, os.path.join(scratch_dir, "ck"), available_now=True, changes_path=changes))
     assert spark.read.parquet(changes).count() == 2
     assert calls.value == 2
+
+
+def test_current_lab_results_are_not_held_in_stream_state(spark, scratch_dir):
+    land, ck = os.path.join(scratch_dir, "land"), os.path.join(scratch_dir, "ck")
+    table = KeyedTable(spark, os.path.join(scratch_dir, "out"), ["Accession"])
+    deliveries = [
+        [lab("1", "01/01/2018 08:00", "HbA1c", "7.3", line=2, accession="A", flag="C"),
+         lab("2", "01/01/2018 08:00", "HbA1c", "5.0", line=3, accession="B")],
+        [lab("1", "01/01/2018 08:00", "HbA1c", None, line=4, accession="A"),
+         lab("3", "01/01/2018 08:00", "HbA1c", "6.0", line=5, accession="C")],
+    ]
+    for i, rows in enumerate(deliveries):
+        _land(spark, rows, LABS, land, i)
+        query = streams.start_lab_current_results(
+            streams.read_landing(spark, land, LABS), table, ck, available_now=True)
+        streams.run_until_done(query)
+        assert not query.lastProgress.stateOperators
+    got = {r.Accession: (r.Result, r.versions, r.corrected) for r in table.current().collect()}
+    assert got == {"A": ("7.3", 2, True), "B": ("5.0", 1, False), "C": ("6.0", 1, False)}

@@ -313,13 +313,15 @@ def start_late_row_monitor(vitals: DataFrame, table: KeyedTable, checkpoint: str
     table, one row per file, so the stream keeps no state of its own.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("src_file", parse_event_date("Date").alias("d"))
-        stats = rows.groupBy("src_file").agg(F.count(F.lit(1)).alias("rows"),
-                                             F.count_if(F.col("d").isNull()).alias("undated"),
+        # Files are read once: all that follows needs only how often each date occurs in each file.
+        days = (batch.groupBy("src_file", parse_event_date("Date").alias("d"))
+                .agg(F.count(F.lit(1)).alias("n")).persist())
+        stats = days.groupBy("src_file").agg(F.sum("n").alias("rows"),
+                                             F.sum(F.when(F.col("d").isNull(), F.col("n")).otherwise(0)).alias("undated"),
                                              F.max("d").alias("max_date"))
         files = stats.select("src_file", "max_date")
         if table.exists():
-            files = table.current().select("src_file", "max_date").join(
+            files = table.current(before=batch_id).select("src_file", "max_date").join(
                 stats.select("src_file"), "src_file", "left_anti").unionByName(files)
         # One row per delivered file: ordering the whole catalogue is cheap.
         w = Window.orderBy("src_file").rowsBetween(Window.unboundedPreceding, -1)
@@ -327,12 +329,13 @@ def start_late_row_monitor(vitals: DataFrame, table: KeyedTable, checkpoint: str
                                  - F.expr(f"INTERVAL {LATE_ALLOWANCE_DAYS} DAYS"))
         marks = F.broadcast(marks.join(stats.select("src_file"), "src_file", "left_semi")
                             .select("src_file", "watermark"))
-        late = (rows.join(marks, "src_file").groupBy("src_file")
-                .agg(F.count_if(F.col("d") < F.col("watermark")).alias("late"),
+        late = (days.join(marks, "src_file").groupBy("src_file")
+                .agg(F.sum(F.when(F.col("d") < F.col("watermark"), F.col("n")).otherwise(0)).alias("late"),
                      F.first("watermark").alias("watermark")))
         out = stats.join(late, "src_file").select("src_file", "rows", "undated", "late",
                                                    "watermark", "max_date")
         table.upsert(out, version=batch_id)
+        days.unpersist()
     return _start(vitals, handle, checkpoint, "append", available_now)
 
 

@@ -162,6 +162,18 @@ def test_first_evidence_aggregates_every_batch_once(spark, scratch_dir):
     assert calls.value == 2
 
 
+def test_late_row_monitor_reads_every_batch_once(spark, scratch_dir):
+    calls, count = _counting(spark)
+    land, ck = os.path.join(scratch_dir, "land"), os.path.join(scratch_dir, "ck")
+    table = KeyedTable(spark, os.path.join(scratch_dir, "out"), ["src_file"])
+    for i in range(2):
+        _land(spark, [vital("1", f"0{3 - 2 * i}/01/2018", "Pulse", "70")[:12] + (f"f{i}", 2)], VITALS, land, i)
+        rows = streams.read_landing(spark, land, VITALS).withColumn("Date", count("Date"))
+        streams.run_until_done(streams.start_late_row_monitor(rows, table, ck, available_now=True))
+    assert {r.src_file: (r.rows, r.late) for r in table.current().collect()} == {"f0": (1, 0), "f1": (1, 1)}
+    assert calls.value == 2
+
+
 def test_current_lab_results_are_not_held_in_stream_state(spark, scratch_dir):
     land, ck = os.path.join(scratch_dir, "land"), os.path.join(scratch_dir, "ck")
     table = KeyedTable(spark, os.path.join(scratch_dir, "out"), ["Accession"])

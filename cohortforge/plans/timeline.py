@@ -28,6 +28,8 @@ RELEASE_COLUMNS = ("person", "Date", "day", "age", "feed", "item", "result")
 MIN_PATIENTS = 11
 # Ages above this one are released as this one.
 MAX_AGE = 90
+# Columns that decide which lab results are current, and those that the timeline shows of them.
+LAB_COLUMNS = ("Accession", "Correction_Flag", "EMPI", "Seq_Date_Time", "Group_Id", "Result", "src_file", "src_line")
 # Days without an order after which a drug's next order starts a new era.
 ERA_GAP_DAYS = 365
 
@@ -38,12 +40,13 @@ def patient_timeline(feeds: dict[str, DataFrame]) -> DataFrame:
     ``feeds`` maps feed codes to tables.  Labs give the current result per accession; rows of
     the other feeds that differ only in their delivery are one event.  Undated events are
     kept, with a null ``day``.  First days are found by a grouped aggregation and joined
-    back, so a patient with very many events needs no task of their own.
+    back, so a patient with very many events needs no task of their own.  Repeated
+    deliveries do not change them, so they are taken from the feeds as delivered.
     """
-    events = staging.feed_events({
-        code: staging.merge_lab_corrections(rows) if code == "Lab" else staging.dedupe_feed_rows(rows)
-        for code, rows in feeds.items()})
-    first = events.groupBy("EMPI").agg(F.min("Date").alias("first"))
+    feeds = {code: staging.merge_lab_corrections(rows.select(*LAB_COLUMNS)) if code == "Lab" else rows
+             for code, rows in feeds.items()}
+    events = staging.feed_events({code: rows if code == "Lab" else staging.dedupe_feed_rows(rows) for code, rows in feeds.items()})
+    first = staging.feed_events(feeds).groupBy("EMPI").agg(F.min("Date").alias("first"))
     return (events.join(first, "EMPI", "left")
             .withColumns({"day": F.date_diff("Date", "first"), "item": blank_to_null("item"),
                           "result": blank_to_null("result")})

@@ -9,6 +9,7 @@ import pytest
 
 from cohortforge.functions.concepts import Concept
 from cohortforge.plans import epidemiology, timeline
+from cohortforge.sources.tables import FEED_COLUMNS
 
 SURVIVAL = "EMPI string, baseline_year int, start_period int, stop_period int, periods int, event int, age_at_baseline int"
 EVENTS = ("EMPI string, Date timestamp_ntz, day int, feed string, item string, result string, "
@@ -123,3 +124,15 @@ def test_release_hides_patients_and_rare_texts(spark):
     assert {r["age"] for r in first} == {90, None} and {r["age"] for r in second} == {None} and third[0]["age"] == 55
     assert third[0]["Date"] == when + datetime.timedelta(days=codes["000000003"]["shift"])
     assert [tuple(r) for r in timeline.ids_in_texts(events, key).collect()] == [("Phy", "item", "000000003", 1)]
+
+
+def test_timeline_groups_the_rows_of_a_feed_once(spark):
+    # Patients and readings are made up for the test.
+    reading = {"Date": "1/2/2015", "Concept_Name": "BMI", "Result": "24"}
+    rows = [(f"{i % 12:09}", *map(reading.get, FEED_COLUMNS["Phy"][1:]), "f", i) for i in range(24)]
+    vitals = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in FEED_COLUMNS["Phy"]) + ", src_file string, src_line long")
+    events = timeline.patient_timeline({"Phy": vitals})
+    plan = events._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("Aggregate [" in line and "Provider" in line for line in plan.splitlines()) == 1
+    got = events.collect()
+    assert len(got) == 12 and {r["day"] for r in got} == {0}

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from cohortforge.functions import duck_rules as _d
 from cohortforge.functions.concepts import Concept
 from cohortforge.functions.rules import blank_to_null, parse_event_date
+from cohortforge.operators.sizing import broadcast_if_small
 from cohortforge.plans import staging
 from cohortforge.sources.tables import EVENT_DATE_COLUMNS, FEED_COLUMNS, FEED_TABLES, ITEM_COLUMNS
 
@@ -30,6 +31,8 @@ MIN_PATIENTS = 11
 MAX_AGE = 90
 # Columns that decide which lab results are current, and those that the timeline shows of them.
 LAB_COLUMNS = ("Accession", "Correction_Flag", "EMPI", "Seq_Date_Time", "Group_Id", "Result", "src_file", "src_line")
+# Largest number of texts shared by many patients that are broadcast to a release's events.
+MAX_BROADCAST_TEXTS = 200_000
 # Days without an order after which a drug's next order starts a new era.
 ERA_GAP_DAYS = 365
 
@@ -78,10 +81,11 @@ def release_key(subjects: DataFrame, secret: str) -> DataFrame:
     return patients.mapInPandas(code, "EMPI string, person string, shift int")
 
 
-def _common(rows: DataFrame, keys: list[str], least: int) -> DataFrame:
-    """The values of ``keys`` that at least so many different persons have."""
-    return (rows.select(*keys, "person").distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("persons"))
-            .where(F.col("persons") >= least).drop("persons"))
+def _common(rows: DataFrame, keys: list[str], least: int, name: str) -> DataFrame:
+    """The values of ``keys`` that at least so many different patients have, with a true column ``name``."""
+    common = (rows.select(*keys, "EMPI").distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("patients"))
+              .where(F.col("patients") >= least).select(*keys, F.lit(True).alias(name)))
+    return broadcast_if_small(common.checkpoint(), MAX_BROADCAST_TEXTS)
 
 
 def deidentified_release(timeline: DataFrame, key: DataFrame, demographics: DataFrame,
@@ -90,15 +94,17 @@ def deidentified_release(timeline: DataFrame, key: DataFrame, demographics: Data
 
     An item of a feed, and a result that holds a letter, is null unless ``least`` patients of
     the release have exactly that text.  Ages are whole years at the true date, at most
-    ``MAX_AGE``; unknown and negative ones are null.
+    ``MAX_AGE``; unknown and negative ones are null.  Codes are joined last, so that events
+    move between tasks without them.
     """
     born = demographics.select("EMPI", F.year(parse_event_date("Date_of_Birth")).alias("born"))
-    rows = timeline.join(key, "EMPI").join(born, "EMPI", "left")
+    rows = timeline.join(key.select("EMPI"), "EMPI", "left_semi")
     wordy = F.col("result").rlike(r"\p{L}")
-    items = _common(rows.where(F.col("item").isNotNull()), ["feed", "item"], least).withColumn("known_item", F.lit(True))
-    results = _common(rows.where(wordy), ["result"], least).withColumn("known_result", F.lit(True))
+    items = _common(rows.where(F.col("item").isNotNull()), ["feed", "item"], least, "known_item")
+    results = _common(rows.where(wordy), ["result"], least, "known_result")
     age = F.year("Date") - F.col("born")
-    return (rows.join(items, ["feed", "item"], "left").join(results, "result", "left")
+    return (timeline.join(items, ["feed", "item"], "left").join(results, "result", "left")
+            .join(key.join(born, "EMPI", "left"), "EMPI")
             .select("person", (F.col("Date") + F.make_dt_interval("shift")).alias("Date"), "day",
                     F.when(age >= 0, F.least(age, F.lit(MAX_AGE))).cast("int").alias("age"), "feed",
                     F.when(F.col("known_item"), F.col("item")).alias("item"),

@@ -136,3 +136,13 @@ def test_timeline_groups_the_rows_of_a_feed_once(spark):
     assert sum("Aggregate [" in line and "Provider" in line for line in plan.splitlines()) == 1
     got = events.collect()
     assert len(got) == 12 and {r["day"] for r in got} == {0}
+
+
+def test_release_brings_common_texts_to_the_events(spark):
+    # Patients are made up for the test.
+    when = datetime.datetime(2015, 3, 1)
+    events = spark.createDataFrame([(f"{i:09}", when, 0, "Phy", "BMI", "high", "f", i) for i in range(12)], EVENTS)
+    out = timeline.deidentified_release(events, timeline.release_key(events, "made-up secret"),
+                                        spark.createDataFrame([], "EMPI string, Date_of_Birth string"))
+    assert out._jdf.queryExecution().optimizedPlan().toString().count("strategy=broadcast") == 2
+    assert [(r["item"], r["result"]) for r in out.collect()] == [("BMI", "high")] * 12

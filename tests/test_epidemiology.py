@@ -131,11 +131,13 @@ def test_timeline_groups_the_rows_of_a_feed_once(spark):
     reading = {"Date": "1/2/2015", "Concept_Name": "BMI", "Result": "24"}
     rows = [(f"{i % 12:09}", *map(reading.get, FEED_COLUMNS["Phy"][1:]), "f", i) for i in range(24)]
     vitals = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in FEED_COLUMNS["Phy"]) + ", src_file string, src_line long")
-    events = timeline.patient_timeline({"Phy": vitals})
+    visits = spark.createDataFrame([("000000000", "1/1/2015", None, "Clinic", None, None, "f", 1)],
+                                   ", ".join(f"{c} string" for c in FEED_COLUMNS["Enc"]) + ", src_file string, src_line long")
+    events = timeline.patient_timeline({"Phy": vitals, "Enc": visits})
     plan = events._jdf.queryExecution().optimizedPlan().toString()
     assert sum("Aggregate [" in line and "Provider" in line for line in plan.splitlines()) == 1
     got = events.collect()
-    assert len(got) == 12 and {r["day"] for r in got} == {0}
+    assert len(got) == 13 and [r["day"] for r in got if r["EMPI"] == "000000000" and r["feed"] == "Phy"] == [1]
 
 
 def test_release_brings_common_texts_to_the_events(spark):
